@@ -1,0 +1,20 @@
+"""Join helpers that broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables at or below this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The check runs a ``count`` capped at ``max_rows + 1`` rows; a larger table is
+    returned unmarked and joins by shuffle (adaptive execution may still convert
+    it once the shuffle has measured its real size).
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small

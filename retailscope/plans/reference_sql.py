@@ -375,3 +375,275 @@ ORACLES = {
     "heavy_web_buyers": HEAVY_WEB_BUYERS_SQL,
     "heavy_web_buyers_in_age_bands": HEAVY_WEB_BUYERS_IN_AGE_BANDS_SQL,
 }
+
+
+# ------------------------------------------------------------ campaigns
+
+_LATEST_CONTACTS = """
+WITH latest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM campaign_contacts)
+  QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY ingested_at DESC) = 1
+),
+flags AS (
+  SELECT l.ID, c.campaign_code, count(*) AS contacts,
+         CAST(max(CASE WHEN l.accepted = 1 THEN 1 ELSE 0 END) AS INTEGER) AS contact_flag
+  FROM latest l JOIN campaigns c ON c.campaign_id = l.campaign_id
+  WHERE l.ID IS NOT NULL
+  GROUP BY l.ID, c.campaign_code
+)
+"""
+
+CAMPAIGN_CONTACT_LATEST_SQL = _LATEST_CONTACTS + """
+SELECT contact_id, ID, campaign_id, channel, contacted_at, responded_at, accepted, ingested_at FROM latest
+"""
+
+CAMPAIGN_ACCEPTANCE_FLAGS_SQL = _LATEST_CONTACTS + "SELECT * FROM flags"
+
+CAMPAIGN_PERFORMANCE_SQL = _LATEST_CONTACTS + """
+, counts AS (
+  SELECT campaign_id, count(*) AS contacts, count(DISTINCT ID) AS customers,
+         count(*) FILTER (WHERE accepted = 1) AS accepted
+  FROM latest GROUP BY campaign_id
+)
+SELECT coalesce(k.campaign_id, c.campaign_id) AS campaign_id, c.campaign_code,
+       coalesce(k.contacts, 0) AS contacts, coalesce(k.customers, 0) AS customers,
+       coalesce(k.accepted, 0) AS accepted,
+       CASE WHEN coalesce(k.contacts, 0) = 0 THEN NULL
+            ELSE CAST(coalesce(k.accepted, 0) AS DOUBLE) / k.contacts END AS acceptance_rate,
+       coalesce(k.contacts, 0) * c.cost_per_contact AS cost,
+       coalesce(k.accepted, 0) * c.revenue_per_accept AS revenue,
+       coalesce(k.accepted, 0) * c.revenue_per_accept - coalesce(k.contacts, 0) * c.cost_per_contact AS net
+FROM counts k FULL OUTER JOIN campaigns c ON c.campaign_id = k.campaign_id
+"""
+
+FLAG_CONSISTENCY_CHECK_SQL = CUSTOMER_CTES + """
+, latest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM campaign_contacts)
+  QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY ingested_at DESC) = 1
+),
+flags AS (
+  SELECT l.ID, c.campaign_code,
+         CAST(max(CASE WHEN l.accepted = 1 THEN 1 ELSE 0 END) AS INTEGER) AS contact_flag
+  FROM latest l JOIN campaigns c ON c.campaign_id = l.campaign_id
+  WHERE l.ID IS NOT NULL GROUP BY l.ID, c.campaign_code
+),
+extract AS (
+  SELECT ID, campaign_code, CAST(extract_flag AS INTEGER) AS extract_flag FROM (
+    UNPIVOT (SELECT ID, AcceptedCmp1, AcceptedCmp2, AcceptedCmp3, AcceptedCmp4, AcceptedCmp5, Response FROM snapshot)
+    ON AcceptedCmp1, AcceptedCmp2, AcceptedCmp3, AcceptedCmp4, AcceptedCmp5, Response
+    INTO NAME campaign_code VALUE extract_flag)
+)
+SELECT e.ID, e.campaign_code, e.extract_flag, f.contact_flag
+FROM extract e LEFT JOIN flags f ON f.ID = e.ID AND f.campaign_code = e.campaign_code
+WHERE (e.extract_flag = 1 AND (f.contact_flag IS NULL OR f.contact_flag <> 1))
+   OR (e.extract_flag = 0 AND f.contact_flag = 1)
+"""
+
+# ------------------------------------------------------------ purchases and visits
+
+_BASKETS = "(SELECT DISTINCT * FROM purchases)"
+_VIEWS = "(SELECT DISTINCT * FROM site_visits)"
+
+CUSTOMER_PURCHASE_ROLLUP_SQL = f"""
+SELECT ID, count(*) AS baskets,
+  count(*) FILTER (WHERE lower(trim(channel, ' \t\n\r')) = 'web') AS NumWebPurchases,
+  count(*) FILTER (WHERE lower(trim(channel, ' \t\n\r')) = 'catalog') AS NumCatalogPurchases,
+  count(*) FILTER (WHERE lower(trim(channel, ' \t\n\r')) = 'store') AS NumStorePurchases,
+  count(*) FILTER (WHERE deal) AS NumDealsPurchases,
+  CAST(coalesce(sum(amt_wines), 0) AS BIGINT) AS MntWines,
+  CAST(coalesce(sum(amt_fruits), 0) AS BIGINT) AS MntFruits,
+  CAST(coalesce(sum(amt_meat), 0) AS BIGINT) AS MntMeatProducts,
+  CAST(coalesce(sum(amt_fish), 0) AS BIGINT) AS MntFishProducts,
+  CAST(coalesce(sum(amt_sweets), 0) AS BIGINT) AS MntSweetProducts,
+  CAST(coalesce(sum(amt_gold), 0) AS BIGINT) AS MntGoldProds,
+  CAST(DATE '2015-01-01' - max(CAST(timezone('UTC', purchased_at) AS DATE)) AS INTEGER) AS Recency
+FROM {_BASKETS}
+WHERE ID IS NOT NULL AND purchased_at < TIMESTAMPTZ '2015-01-01 00:00:00+00'
+GROUP BY ID
+"""
+
+DAILY_PURCHASE_TOTALS_SQL = f"""
+SELECT CAST(timezone('UTC', purchased_at) AS DATE) AS day, lower(trim(channel, ' \t\n\r')) AS channel,
+  count(*) AS baskets, count(DISTINCT ID) AS customers,
+  CAST(coalesce(sum(amt_wines), 0) AS BIGINT) AS spend_wines,
+  CAST(coalesce(sum(amt_fruits), 0) AS BIGINT) AS spend_fruits,
+  CAST(coalesce(sum(amt_meat), 0) AS BIGINT) AS spend_meat,
+  CAST(coalesce(sum(amt_fish), 0) AS BIGINT) AS spend_fish,
+  CAST(coalesce(sum(amt_sweets), 0) AS BIGINT) AS spend_sweets,
+  CAST(coalesce(sum(amt_gold), 0) AS BIGINT) AS spend_gold
+FROM {_BASKETS}
+GROUP BY 1, 2
+"""
+
+_SESSIONS = f"""
+WITH v AS (SELECT * FROM {_VIEWS} WHERE ID IS NOT NULL),
+o AS (SELECT *, lag(visited_at) OVER (PARTITION BY ID ORDER BY visited_at, visit_id) AS prev FROM v),
+n AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR visited_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+    OVER (PARTITION BY ID ORDER BY visited_at, visit_id ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM o
+),
+sessions AS (
+  SELECT ID, min(visited_at) AS session_start, max(visited_at) AS session_end, count(*) AS views,
+         count(DISTINCT page) AS pages, min(campaign_id) AS campaign_id
+  FROM n GROUP BY ID, session_no
+)
+"""
+
+VISIT_SESSIONS_SQL = _SESSIONS + "SELECT * FROM sessions"
+
+MONTHLY_WEB_VISITS_SQL = _SESSIONS + """
+SELECT ID, count(*) AS visits, CAST(sum(views) AS BIGINT) AS page_views FROM sessions
+WHERE session_start >= TIMESTAMPTZ '2014-06-01 00:00:00+00' AND session_start < TIMESTAMPTZ '2014-07-01 00:00:00+00'
+GROUP BY ID
+"""
+
+VISIT_TO_PURCHASE_CONVERSION_SQL = f"""
+WITH v AS (
+  SELECT ID, CAST(date_trunc('month', timezone('UTC', visited_at)) AS DATE) AS month, count(*) AS views
+  FROM {_VIEWS} WHERE ID IS NOT NULL GROUP BY 1, 2
+),
+p AS (
+  SELECT ID, CAST(date_trunc('month', timezone('UTC', purchased_at)) AS DATE) AS month, count(*) AS web_purchases
+  FROM {_BASKETS} WHERE ID IS NOT NULL AND lower(trim(channel, ' \t\n\r')) = 'web' GROUP BY 1, 2
+)
+SELECT coalesce(v.ID, p.ID) AS ID, coalesce(v.month, p.month) AS month,
+  coalesce(v.views, 0) AS views, coalesce(p.web_purchases, 0) AS web_purchases,
+  CASE WHEN coalesce(v.views, 0) = 0 THEN NULL ELSE CAST(coalesce(p.web_purchases, 0) AS DOUBLE) / v.views END AS conversion
+FROM v FULL OUTER JOIN p ON v.ID = p.ID AND v.month = p.month
+"""
+
+CUSTOMER_ACTIVITY_PROFILE_SQL = CUSTOMER_CTES + """
+, latest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM campaign_contacts)
+  QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY ingested_at DESC) = 1
+),
+flags AS (
+  SELECT l.ID, c.campaign_code, max(CASE WHEN l.accepted = 1 THEN 1 ELSE 0 END) AS contact_flag
+  FROM latest l JOIN campaigns c ON c.campaign_id = l.campaign_id
+  WHERE l.ID IS NOT NULL GROUP BY l.ID, c.campaign_code
+),
+rollup AS (
+  SELECT ID, count(*) AS baskets,
+    coalesce(sum(amt_wines), 0) + coalesce(sum(amt_fruits), 0) + coalesce(sum(amt_meat), 0)
+    + coalesce(sum(amt_fish), 0) + coalesce(sum(amt_sweets), 0) + coalesce(sum(amt_gold), 0) AS basket_spend
+  FROM (SELECT DISTINCT * FROM purchases)
+  WHERE ID IS NOT NULL AND purchased_at < TIMESTAMPTZ '2015-01-01 00:00:00+00'
+  GROUP BY ID
+),
+v AS (SELECT * FROM (SELECT DISTINCT * FROM site_visits) WHERE ID IS NOT NULL),
+o AS (SELECT *, lag(visited_at) OVER (PARTITION BY ID ORDER BY visited_at, visit_id) AS prev FROM v),
+n AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR visited_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+    OVER (PARTITION BY ID ORDER BY visited_at, visit_id ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM o
+),
+sessions AS (SELECT ID, min(visited_at) AS session_start FROM n GROUP BY ID, session_no),
+recent AS (
+  SELECT ID, count(*) AS visits FROM sessions
+  WHERE session_start >= TIMESTAMPTZ '2014-06-01 00:00:00+00' AND session_start < TIMESTAMPTZ '2014-07-01 00:00:00+00'
+  GROUP BY ID
+)
+SELECT c.ID, c.GastoTotal, c.Resposta,
+  CAST(coalesce(r.baskets, 0) AS BIGINT) AS baskets,
+  CAST(coalesce(r.basket_spend, 0) AS BIGINT) AS basket_spend,
+  CAST(coalesce(s.visits, 0) AS BIGINT) AS visits_30d,
+  CAST((SELECT count(*) FROM flags f WHERE f.ID = c.ID AND f.contact_flag = 1) AS BIGINT) AS contact_accepts
+FROM curated c LEFT JOIN rollup r ON r.ID = c.ID LEFT JOIN recent s ON s.ID = c.ID
+"""
+
+# ------------------------------------------------------------ extracts
+
+EXTRACT_BATCH_QUALITY_SQL = r"""
+WITH d AS (SELECT *, count(*) AS n FROM customer_extracts GROUP BY ALL),
+t AS (SELECT *, regexp_replace(Dt_Customer, '^\s+|\s+$', '', 'g') AS dt FROM d)
+SELECT batch_id,
+  CAST(sum(n) AS BIGINT) AS rows,
+  CAST(sum(n) - count(*) AS BIGINT) AS exact_copies,
+  CAST(coalesce(sum(n) FILTER (WHERE ID IS NULL), 0) AS BIGINT) AS null_ids,
+  count(DISTINCT ID) AS distinct_ids,
+  CAST(coalesce(sum(n) FILTER (WHERE Income IS NULL OR isnan(Income)), 0) AS BIGINT) AS missing_income,
+  CAST(coalesce(sum(n) FILTER (WHERE Dt_Customer IS NOT NULL AND (CASE
+      WHEN regexp_full_match(dt, '[0-9]{1,2}[-/][0-9]{1,2}[-/][0-9]{4}') THEN TRY_CAST(
+        printf('%s-%02d-%02d', regexp_extract(dt, '([0-9]{4})$', 1),
+          CAST(regexp_extract(dt, '^[0-9]{1,2}[-/]([0-9]{1,2})', 1) AS INTEGER),
+          CAST(regexp_extract(dt, '^([0-9]{1,2})', 1) AS INTEGER)) AS DATE)
+      WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(dt AS DATE)
+    END) IS NULL), 0) AS BIGINT) AS bad_dates,
+  CAST(coalesce(sum(n) FILTER (WHERE TRY_CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)
+      > DATE '2014-07-01' + CAST(batch_id AS INTEGER)), 0) AS BIGINT) AS late_rows
+FROM t GROUP BY batch_id
+"""
+
+CUSTOMER_CHANGE_HISTORY_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM customer_extracts WHERE ID IS NOT NULL),
+o AS (
+  SELECT *, lag(struct_pack(Year_Birth, Education, Marital_Status, Income, Kidhome, Teenhome, Dt_Customer,
+      Recency, MntWines, MntFruits, MntMeatProducts, MntFishProducts, MntSweetProducts, MntGoldProds,
+      NumDealsPurchases, NumWebPurchases, NumCatalogPurchases, NumStorePurchases, NumWebVisitsMonth,
+      AcceptedCmp3, AcceptedCmp4, AcceptedCmp5, AcceptedCmp1, AcceptedCmp2, Complain, Z_CostContact,
+      Z_Revenue, Response)) OVER w AS prev,
+    struct_pack(Year_Birth, Education, Marital_Status, Income, Kidhome, Teenhome, Dt_Customer,
+      Recency, MntWines, MntFruits, MntMeatProducts, MntFishProducts, MntSweetProducts, MntGoldProds,
+      NumDealsPurchases, NumWebPurchases, NumCatalogPurchases, NumStorePurchases, NumWebVisitsMonth,
+      AcceptedCmp3, AcceptedCmp4, AcceptedCmp5, AcceptedCmp1, AcceptedCmp2, Complain, Z_CostContact,
+      Z_Revenue, Response) AS cur,
+    row_number() OVER w AS rn
+  FROM r
+  WINDOW w AS (PARTITION BY ID ORDER BY extracted_at, batch_id, source_file)
+),
+kept AS (SELECT * FROM o WHERE rn = 1 OR prev IS DISTINCT FROM cur)
+SELECT ID, Year_Birth, Education, Marital_Status, Income, Kidhome, Teenhome, Dt_Customer, Recency,
+  MntWines, MntFruits, MntMeatProducts, MntFishProducts, MntSweetProducts, MntGoldProds,
+  NumDealsPurchases, NumWebPurchases, NumCatalogPurchases, NumStorePurchases, NumWebVisitsMonth,
+  AcceptedCmp3, AcceptedCmp4, AcceptedCmp5, AcceptedCmp1, AcceptedCmp2, Complain, Z_CostContact,
+  Z_Revenue, Response,
+  extracted_at AS valid_from,
+  lead(extracted_at) OVER (PARTITION BY ID ORDER BY extracted_at, batch_id, source_file) AS valid_to,
+  lead(extracted_at) OVER (PARTITION BY ID ORDER BY extracted_at, batch_id, source_file) IS NULL AS is_current
+FROM kept
+"""
+
+CUSTOMER_MASTER_UPSERT_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM customer_extracts WHERE ID IS NOT NULL),
+master AS (
+  SELECT * FROM r WHERE batch_id < 30
+  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY extracted_at DESC, batch_id DESC, source_file DESC) = 1
+),
+batch AS (
+  SELECT * FROM r WHERE batch_id = 30
+  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY extracted_at DESC, batch_id DESC, source_file DESC) = 1
+)
+SELECT b.ID,
+  CASE WHEN m.ID IS NULL THEN 'insert'
+       WHEN (b.extracted_at, b.batch_id, b.source_file) > (m.extracted_at, m.batch_id, m.source_file)
+        AND (b.Year_Birth, b.Education, b.Marital_Status, b.Income, b.Kidhome, b.Teenhome, b.Dt_Customer,
+             b.Recency, b.MntWines, b.MntFruits, b.MntMeatProducts, b.MntFishProducts, b.MntSweetProducts,
+             b.MntGoldProds, b.NumDealsPurchases, b.NumWebPurchases, b.NumCatalogPurchases,
+             b.NumStorePurchases, b.NumWebVisitsMonth, b.AcceptedCmp3, b.AcceptedCmp4, b.AcceptedCmp5,
+             b.AcceptedCmp1, b.AcceptedCmp2, b.Complain, b.Z_CostContact, b.Z_Revenue, b.Response)
+            IS DISTINCT FROM
+            (m.Year_Birth, m.Education, m.Marital_Status, m.Income, m.Kidhome, m.Teenhome, m.Dt_Customer,
+             m.Recency, m.MntWines, m.MntFruits, m.MntMeatProducts, m.MntFishProducts, m.MntSweetProducts,
+             m.MntGoldProds, m.NumDealsPurchases, m.NumWebPurchases, m.NumCatalogPurchases,
+             m.NumStorePurchases, m.NumWebVisitsMonth, m.AcceptedCmp3, m.AcceptedCmp4, m.AcceptedCmp5,
+             m.AcceptedCmp1, m.AcceptedCmp2, m.Complain, m.Z_CostContact, m.Z_Revenue, m.Response)
+       THEN 'update' ELSE 'unchanged' END AS action
+FROM batch b LEFT JOIN master m ON m.ID = b.ID
+"""
+
+ORACLES.update({
+    "campaign_contact_latest": CAMPAIGN_CONTACT_LATEST_SQL,
+    "campaign_acceptance_flags": CAMPAIGN_ACCEPTANCE_FLAGS_SQL,
+    "campaign_performance": CAMPAIGN_PERFORMANCE_SQL,
+    "flag_consistency_check": FLAG_CONSISTENCY_CHECK_SQL,
+    "customer_purchase_rollup": CUSTOMER_PURCHASE_ROLLUP_SQL,
+    "daily_purchase_totals": DAILY_PURCHASE_TOTALS_SQL,
+    "visit_sessions": VISIT_SESSIONS_SQL,
+    "monthly_web_visits": MONTHLY_WEB_VISITS_SQL,
+    "visit_to_purchase_conversion": VISIT_TO_PURCHASE_CONVERSION_SQL,
+    "customer_activity_profile": CUSTOMER_ACTIVITY_PROFILE_SQL,
+    "extract_batch_quality": EXTRACT_BATCH_QUALITY_SQL,
+    "customer_change_history": CUSTOMER_CHANGE_HISTORY_SQL,
+    "customer_master_upsert": CUSTOMER_MASTER_UPSERT_SQL,
+})

@@ -267,6 +267,17 @@ def enrolment_cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def approx_income_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Income quartiles per education level from mergeable quantile sketches;
+    rank error is at most n / ``accuracy``."""
+    q = F.percentile_approx("RendaFamiliar", [0.25, 0.5, 0.75], accuracy)
+    return curated_frame(spark, root).groupBy("Educacao").agg(
+        F.count(F.lit(1)).alias("customers"), q.alias("_q")
+    ).select(
+        "Educacao", "customers", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
+    )
+
+
 # ------------------------------------------------------------ ranks and windows
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from retailscope.plans import reference_sql
-from retailscope.plans import customers, marketing, reports
+from retailscope.plans import activity, campaigns, customers, extracts, marketing, reports
 
 from .conftest import data_path, duck, duck_rows, normalise, spark_rows
 
-MODULES = [customers, reports, marketing]
+MODULES = [customers, reports, marketing, campaigns, activity, extracts]
 ORDERED = {
     "education_frequency", "marital_status_frequency", "birth_year_frequency", "age_band_frequency",
     "income_band_frequency", "enrolment_date_frequency", "enrolment_quarter_frequency",
