@@ -93,11 +93,9 @@ def daily_purchase_totals(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------- visits
 
 
-def sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of logged-in page views split by more than ``gap_minutes`` idle."""
-    views = unique_visits(visits).where(F.col("ID").isNotNull()).select(
-        "ID", "visit_id", "visited_at", "page", "campaign_id"
-    )
+def sessions_from_views(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of unique logged-in views (ID, visit_id, visited_at, page,
+    campaign_id) split by more than ``gap_minutes`` of inactivity."""
     tagged = assign_sessions(views, "ID", "visited_at", "visit_id", gap_minutes)
     return tagged.groupBy("ID", "session_start").agg(
         F.max("visited_at").alias("session_end"),
@@ -107,6 +105,14 @@ def sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of logged-in page views split by more than ``gap_minutes`` idle."""
+    views = unique_visits(visits).where(F.col("ID").isNotNull()).select(
+        "ID", "visit_id", "visited_at", "page", "campaign_id"
+    )
+    return sessions_from_views(views, gap_minutes)
+
+
 def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessionise logged-in views, write the sessions table and return it."""
     return write_table(sessions(read_table(spark, root, "site_visits")), shared_path(spark, "visit_sessions"))

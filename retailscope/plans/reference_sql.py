@@ -647,3 +647,42 @@ ORACLES.update({
     "customer_change_history": CUSTOMER_CHANGE_HISTORY_SQL,
     "customer_master_upsert": CUSTOMER_MASTER_UPSERT_SQL,
 })
+
+
+# ------------------------------------------------------------ publishing and streams
+
+_CURATED_AS_TEXT = _CURATED_COLUMNS.replace(
+    "Data_cadastro,", "strftime(Data_cadastro, '%Y-%m-%d') AS Data_cadastro,"
+)
+
+RAW_SNAPSHOT_PUBLISH_SQL = "SELECT * FROM customer_extracts"
+CURATED_CSV_PUBLISH_SQL = _with(f"SELECT {_CURATED_AS_TEXT} FROM curated")
+CURATED_DOCUMENTS_PUBLISH_SQL = CURATED_CSV_PUBLISH_SQL
+CAMPAIGN_BATCH_RUN_SQL = CURATED_CUSTOMERS_SQL
+
+PURCHASE_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM purchases"
+
+HOURLY_VISIT_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, visited_at, TIMESTAMPTZ '2000-01-01 00:00:00+00') AS window_start,
+       count(DISTINCT visit_id) AS views, count(DISTINCT ID) AS customers,
+       count(DISTINCT visit_id) FILTER (WHERE ID IS NULL) AS anonymous_views
+FROM site_visits GROUP BY 1
+"""
+
+CAMPAIGN_RESPONSE_STREAM_SQL = _LATEST_CONTACTS + """
+SELECT campaign_id, CAST(timezone('UTC', contacted_at) AS DATE) AS day, count(*) AS contacts,
+       count(*) FILTER (WHERE accepted = 1) AS accepted
+FROM latest GROUP BY 1, 2
+"""
+
+ORACLES.update({
+    "raw_snapshot_publish": RAW_SNAPSHOT_PUBLISH_SQL,
+    "curated_csv_publish": CURATED_CSV_PUBLISH_SQL,
+    "curated_documents_publish": CURATED_DOCUMENTS_PUBLISH_SQL,
+    "campaign_batch_run": CAMPAIGN_BATCH_RUN_SQL,
+    "purchase_stream_dedup": PURCHASE_STREAM_DEDUP_SQL,
+    "hourly_visit_counts_stream": HOURLY_VISIT_COUNTS_SQL,
+    "visit_session_stream": VISIT_SESSIONS_SQL,
+    "campaign_response_stream": CAMPAIGN_RESPONSE_STREAM_SQL,
+    "incremental_extract_load": LATEST_SNAPSHOT_SQL,
+})
