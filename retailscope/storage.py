@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LIBRARY_FOLDER = "retailscope"
+# Optional session setting naming a sub-folder for one deployment or run, so
+# separate runs keep separate tables and stream checkpoints.
+NAMESPACE_SETTING = "spark.retailscope.namespace"
 
 
 def shared_base(spark: SparkSession) -> str:
@@ -26,7 +29,9 @@ def shared_base(spark: SparkSession) -> str:
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named output below the shared folder."""
-    return "/".join([shared_base(spark), LIBRARY_FOLDER, *parts])
+    namespace = spark.conf.get(NAMESPACE_SETTING, None)
+    prefix = [shared_base(spark), LIBRARY_FOLDER] + ([namespace] if namespace else [])
+    return "/".join(prefix + list(parts))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
