@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import quote, sql_string
+
 
 def _check_present(df: DataFrame, names: Iterable[str]) -> None:
     missing = [n for n in names if n not in df.columns]
@@ -42,22 +44,36 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select(*out)
 
 
-def recode_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
-    """Replace whole values by dictionary; unlisted values and NULL pass through.
-
-    The match is exact: case and spaces matter, and replacements do not chain.
-    """
-    _check_present(df, [column])
-    c = F.col(column)
+def recoded(c: Column | str, mapping: Mapping[str, str]) -> Column:
+    """``c`` with whole values replaced by dictionary; unlisted values and NULL
+    pass through.  The match is exact and replacements do not chain."""
+    if isinstance(c, str):
+        ref = quote(c)
+        arms = " ".join(f"WHEN {ref} = {sql_string(o)} THEN {sql_string(n)}" for o, n in mapping.items())
+        return F.expr(f"CASE {arms} ELSE {ref} END") if mapping else F.col(c)
     expr = None
     for old, new in mapping.items():
         expr = F.when(c == old, F.lit(new)) if expr is None else expr.when(c == old, F.lit(new))
-    return df.withColumn(column, expr.otherwise(c) if expr is not None else c)
+    return expr.otherwise(c) if expr is not None else c
+
+
+def collapsed(c: Column | str, keep: Iterable[str], other: str) -> Column:
+    """``c`` when it is one of ``keep``; ``other`` for anything else, NULL included."""
+    keep = list(keep)
+    if isinstance(c, str):
+        ref = quote(c)
+        listed = ", ".join(sql_string(k) for k in keep)
+        return F.expr(f"CASE WHEN {ref} IN ({listed}) THEN {ref} ELSE {sql_string(other)} END")
+    return F.when(c.isin(keep), c).otherwise(F.lit(other))
+
+
+def recode_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
+    """Replace whole values of one column by dictionary (see ``recoded``)."""
+    _check_present(df, [column])
+    return df.withColumn(column, recoded(F.col(column), mapping))
 
 
 def collapse_categories(df: DataFrame, column: str, keep: Iterable[str], other: str) -> DataFrame:
     """Keep listed values; every other value, NULL included, becomes ``other``."""
     _check_present(df, [column])
-    keep = list(keep)
-    c = F.col(column)
-    return df.withColumn(column, F.when(c.isin(keep), c).otherwise(F.lit(other)))
+    return df.withColumn(column, collapsed(F.col(column), keep, other))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_missing
+from ..functions.columns import is_missing, missing_sql
 
 
 def filter_missing(df: DataFrame, column: str) -> DataFrame:
@@ -28,8 +28,8 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str] | None = None) -> Data
     ``dropna``'s single all-column predicate is copied once per later column alias
     and grows exponentially on wide derived tables.
     """
-    names = list(columns) if columns is not None else df.columns
-    keep = F.lit(True)
-    for name in names:
-        keep = keep & ~is_missing(name, df.schema[name].dataType)
-    return df.where(keep)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    names = list(columns) if columns is not None else list(types)
+    if not names:
+        return df
+    return df.where(F.expr(" AND ".join(f"NOT {missing_sql(n, types[n])}" for n in names)))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import null_safe_equal_all
+from ..functions.columns import null_safe_equal_all, quote
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,20 +23,14 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
     rest = [c for c in cols if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    rest_sql = ", ".join(quote(c) for c in rest)
+    order_sql = ", ".join(quote(c) for c in order)
     picked = (
-        df.where(F.lit(True) if not keys else _all_not_null(keys))
+        df.where(F.expr(" AND ".join(f"{quote(k)} IS NOT NULL" for k in keys)))
         .groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_row"))
+        .agg(F.expr(f"max_by(struct({rest_sql}), struct({order_sql}, {rest_sql}))").alias("_row"))
     )
-    return picked.select(*[F.col(k) for k in keys], *[F.col("_row")[c].alias(c) for c in rest]).select(*cols)
-
-
-def _all_not_null(keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
+    return picked.selectExpr(*[quote(c) if c in keys else f"_row.{quote(c)} AS {quote(c)}" for c in cols])
 
 
 def exact_copies(df: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from ..functions.constants import (
     TYPED_COLUMNS,
     TYPED_NAMES,
 )
-from ..operators.columns import collapse_categories, recode_values, rename_columns
+from ..operators.columns import collapsed, recoded
 from ..operators.filters import drop_incomplete
 from ..operators.versions import latest_per_key
 from ..sources.tables import read_table
@@ -66,25 +66,23 @@ def type_customers(snapshot: DataFrame) -> DataFrame:
     """Translate and type customer records, binding every column by source name.
 
     Birth year text becomes an integer, enrolment text a date, NaN income NULL, and
-    education and marital status are translated by exact match.
+    education and marital status are translated by exact match.  The whole stage
+    is one projection.
     """
-    df = snapshot.select(
-        F.col("ID").cast("long").alias("ID"),
-        parse_year_text("Year_Birth").alias("Year_Birth"),
-        F.col("Education"),
-        F.col("Marital_Status"),
-        nan_to_null(F.col("Income").cast("double")).alias("Income"),
-        *[
-            F.col(c).cast("int").alias(c)
-            for c in TYPED_NAMES
-            if c not in ("ID", "Year_Birth", "Education", "Marital_Status", "Income", "Dt_Customer")
-        ],
-        parse_day_first_date("Dt_Customer").alias("Dt_Customer"),
-    )
-    df = recode_values(df, "Education", EDUCATION_TRANSLATION)
-    df = recode_values(df, "Marital_Status", MARITAL_STATUS_TRANSLATION)
-    df = rename_columns(df, TYPED_NAMES)
-    return df.select(*TYPED_COLUMNS)
+    special = {
+        "ID": F.col("ID").cast("long"),
+        "Year_Birth": parse_year_text("Year_Birth"),
+        "Education": recoded("Education", EDUCATION_TRANSLATION),
+        "Marital_Status": recoded("Marital_Status", MARITAL_STATUS_TRANSLATION),
+        "Income": nan_to_null(F.col("Income").cast("double")),
+        "Dt_Customer": parse_day_first_date("Dt_Customer"),
+    }
+    missing = [c for c in TYPED_NAMES if c not in snapshot.columns]
+    if missing:
+        raise ValueError(f"extract lacks source columns {missing}")
+    return snapshot.select(*[
+        special.get(src, F.col(src).cast("int")).alias(typed) for src, typed in TYPED_NAMES.items()
+    ])
 
 
 def curate_customers(typed: DataFrame) -> DataFrame:
@@ -92,19 +90,22 @@ def curate_customers(typed: DataFrame) -> DataFrame:
 
     Incomplete rows go first, so the NULL age bands and quarters produced later
     survive.  Rare statuses collapse to 'Outros', the five campaign flags become
-    their sum, and spend, age, income and enrolment-quarter columns are added.
+    their sum, and spend, age, income and enrolment-quarter columns are added,
+    all in one projection over the complete rows.
     """
-    df = drop_incomplete(typed)
-    df = collapse_categories(df, "Status_civil", KEPT_STATUSES, OTHER_STATUS)
-    df = rename_columns(df, CURATED_RENAMES)
-    df = (
-        df.withColumn("CampanhasAceitas", row_sum(ACCEPTED_FLAG_COLUMNS))
-        .withColumn("GastoTotal", row_sum(SPEND_COLUMNS))
-        .withColumn("FaixadeIdade", band("AnoNascimento", AGE_BANDS))
-        .withColumn("FaixaSalarial", band("RendaFamiliar", INCOME_BANDS, INCOME_BAND_DEFAULT))
-        .withColumn("PeriodoCadastro", quarter_label("Data_cadastro"))
-    )
-    return df.select(*CURATED_COLUMNS)
+    complete = drop_incomplete(typed)
+    derived = {
+        "EstadoCivil": collapsed("Status_civil", KEPT_STATUSES, OTHER_STATUS),
+        "CampanhasAceitas": row_sum(ACCEPTED_FLAG_COLUMNS),
+        "GastoTotal": row_sum(SPEND_COLUMNS),
+        "FaixadeIdade": band("Ano_nascimento", AGE_BANDS),
+        "FaixaSalarial": band("Renda_familiar", INCOME_BANDS, INCOME_BAND_DEFAULT),
+        "PeriodoCadastro": quarter_label("Data_cadastro"),
+    }
+    source = {new: old for old, new in CURATED_RENAMES.items()}
+    return complete.select(*[
+        (derived[c] if c in derived else F.col(source.get(c, c))).alias(c) for c in CURATED_COLUMNS
+    ])
 
 
 def snapshot_frame(spark: SparkSession, root: str) -> DataFrame:
