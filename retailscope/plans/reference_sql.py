@@ -27,6 +27,11 @@ _SOURCE = [
     "Z_CostContact", "Z_Revenue", "Response",
 ]
 
+# Rows of one key that tie on the version order are told apart by their other
+# columns, so the chosen row is deterministic (the greatest, NULL lowest).
+_TIEBREAK_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in _SOURCE if c != "ID")
+_TIEBREAK_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in _SOURCE if c != "ID")
+
 _CURATED_COLUMNS = (
     "ID, AnoNascimento, Educacao, EstadoCivil, RendaFamiliar, Num_criancas, Num_adolescentes, "
     "Data_cadastro, Num_dias_ultima_compra, ValorGastoVinho, ValorGastoFrutas, ValorGastoCarne, "
@@ -39,7 +44,7 @@ CUSTOMER_CTES = r"""
 WITH snapshot AS (
   SELECT * FROM (SELECT DISTINCT * FROM customer_extracts WHERE ID IS NOT NULL)
   QUALIFY row_number() OVER (
-    PARTITION BY ID ORDER BY extracted_at DESC, batch_id DESC, source_file DESC) = 1
+    PARTITION BY ID ORDER BY extracted_at DESC, batch_id DESC, source_file DESC, """ + _TIEBREAK_DESC + r""") = 1
 ),
 cleaned AS (
   SELECT *,
@@ -590,7 +595,7 @@ o AS (
       Z_Revenue, Response) AS cur,
     row_number() OVER w AS rn
   FROM r
-  WINDOW w AS (PARTITION BY ID ORDER BY extracted_at, batch_id, source_file)
+  WINDOW w AS (PARTITION BY ID ORDER BY extracted_at, batch_id, source_file, """ + _TIEBREAK_ASC + r""")
 ),
 kept AS (SELECT * FROM o WHERE rn = 1 OR prev IS DISTINCT FROM cur)
 SELECT ID, Year_Birth, Education, Marital_Status, Income, Kidhome, Teenhome, Dt_Customer, Recency,
@@ -599,20 +604,21 @@ SELECT ID, Year_Birth, Education, Marital_Status, Income, Kidhome, Teenhome, Dt_
   AcceptedCmp3, AcceptedCmp4, AcceptedCmp5, AcceptedCmp1, AcceptedCmp2, Complain, Z_CostContact,
   Z_Revenue, Response,
   extracted_at AS valid_from,
-  lead(extracted_at) OVER (PARTITION BY ID ORDER BY extracted_at, batch_id, source_file) AS valid_to,
-  lead(extracted_at) OVER (PARTITION BY ID ORDER BY extracted_at, batch_id, source_file) IS NULL AS is_current
+  lead(extracted_at) OVER k AS valid_to,
+  lead(extracted_at) OVER k IS NULL AS is_current
 FROM kept
+WINDOW k AS (PARTITION BY ID ORDER BY extracted_at, batch_id, source_file, """ + _TIEBREAK_ASC + """)
 """
 
 CUSTOMER_MASTER_UPSERT_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM customer_extracts WHERE ID IS NOT NULL),
 master AS (
   SELECT * FROM r WHERE batch_id < 30
-  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY extracted_at DESC, batch_id DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY extracted_at DESC, batch_id DESC, source_file DESC, """ + _TIEBREAK_DESC + r""") = 1
 ),
 batch AS (
   SELECT * FROM r WHERE batch_id = 30
-  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY extracted_at DESC, batch_id DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY extracted_at DESC, batch_id DESC, source_file DESC, """ + _TIEBREAK_DESC + r""") = 1
 )
 SELECT b.ID,
   CASE WHEN m.ID IS NULL THEN 'insert'

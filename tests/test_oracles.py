@@ -31,17 +31,24 @@ def query_function(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def con():
-    return duck(data_path("sf0.01"))
+_CONNECTIONS = {}
 
 
+def con_for(folder):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(data_path(folder))
+    return _CONNECTIONS[folder]
+
+
+# sf0.01 is a regular sample; odd is a small copy with NULLs, repeated rows and
+# repeated keys in every table.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql.ORACLES))
-def test_query_matches_reference_sql(spark, con, name):
-    root = data_path("sf0.01")
+def test_query_matches_reference_sql(spark, name, folder):
+    root = data_path(folder)
     df = query_function(name)(spark, root)
     got = spark_rows(df)
-    want = duck_rows(con, reference_sql.ORACLES[name])
+    want = duck_rows(con_for(folder), reference_sql.ORACLES[name])
     ordered = name in ORDERED
     assert len(got) == len(want)
     assert normalise(got, ordered) == normalise(want, ordered)
