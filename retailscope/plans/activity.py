@@ -158,9 +158,14 @@ def visit_to_purchase_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_visitors_daily(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact distinct views and a HyperLogLog estimate of distinct
-    logged-in customers (relative standard deviation ``rsd``)."""
-    return visits.groupBy(utc_day("visited_at").alias("day")).agg(
-        F.count_distinct("visit_id").alias("views"),
+    logged-in customers (relative standard deviation ``rsd``).
+
+    Copies are dropped by visit_id first, so views is a plain count and the
+    HyperLogLog sketch is kept once per day and task; combining it with a
+    distinct count in one aggregation would keep a sketch per (day, visit_id).
+    """
+    return unique_visits(visits).groupBy(utc_day("visited_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("views"),
         F.approx_count_distinct("ID", rsd).alias("customers_approx"),
     )
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import sql_string
 from ..functions.constants import (
     BIGINT_SOURCE_COLUMNS,
     DECIMAL_SOURCE_COLUMNS,
@@ -54,17 +55,6 @@ def split_fields(text: Column) -> Column:
     )
 
 
-def _equals(value: str):
-    return lambda x: x == F.lit(value)
-
-
-def _names_each_once(names: Column) -> Column:
-    ok = F.lit(True)
-    for c in SOURCE_COLUMNS:
-        ok = ok & (F.size(F.filter(names, _equals(c))) == 1)
-    return ok
-
-
 def _type_of(column: str) -> str:
     if column in BIGINT_SOURCE_COLUMNS:
         return "long"
@@ -98,13 +88,15 @@ def file_headers(cleaned: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.min_by("text", "line_no").alias("header"))
     )
-    names = split_fields(F.col("header"))
-    return headers.select(
+    with_names = headers.select("source_file", "header", split_fields(F.col("header")).alias("names"))
+    positions = ", ".join(f"CAST(array_position(names, {sql_string(c)}) AS INT)" for c in SOURCE_COLUMNS)
+    each_once = " AND ".join(f"size(filter(names, x -> x = {sql_string(c)})) = 1" for c in SOURCE_COLUMNS)
+    return with_names.selectExpr(
         "source_file",
         "header",
-        F.array(*[F.array_position(names, F.lit(c)).cast("int") for c in SOURCE_COLUMNS]).alias("positions"),
-        _names_each_once(names).alias("header_ok"),
-        F.size(names).alias("header_fields"),
+        f"array({positions}) AS positions",
+        f"({each_once}) AS header_ok",
+        "size(names) AS header_fields",
     )
 
 
@@ -118,11 +110,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     cleaned = lines.select(
         "source_file", "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("text")
     )
-    joined = cleaned.join(file_headers(cleaned), "source_file", "left")
-    parsed = joined.select(
-        "source_file", "line_no", "line", "text", "header", "positions", "header_ok", "header_fields",
-        split_fields(F.col("text")).alias("fields"),
-    )
+    # Split below the header join: filters on the line kind sit above the join and
+    # so refer to the split fields instead of re-evaluating the split expression.
+    split = cleaned.withColumn("fields", split_fields(F.col("text")))
+    parsed = split.join(file_headers(cleaned), "source_file", "left")
     with_values = parsed.select(
         "source_file", "line_no", "line", "text", "header", "header_ok", "header_fields",
         F.size("fields").alias("field_count"),
