@@ -12,7 +12,7 @@ deliveries are committed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,21 +87,23 @@ def merge_latest(
     key: str | Sequence[str],
     order: Sequence[str],
     partition: Column,
-) -> DataFrame:
+    then: Callable[[DataFrame], None] | None = None,
+) -> None:
     """Merge a micro-batch into the keyed store, keeping the latest row per key.
 
     ``partition`` assigns every row to a store partition (rows of one key must
     share it).  Only the partitions the batch touches are read, merged and
     rewritten: the merge goes to a per-batch staging folder first, because Spark
-    cannot overwrite a path it is reading.  Returns the merged touched partitions
-    (with column ``part``).
+    cannot overwrite a path it is reading.  ``then`` receives the merged rows of
+    the touched partitions (with column ``part``) to derive further outputs
+    before the staging folder is removed.
     """
     spark = batch.sparkSession
     incoming = batch.withColumn("part", partition)
     # Distinct partition values of one micro-batch: bounded by the partition count.
     touched = [r.part for r in incoming.select("part").distinct().collect()]
     if not touched:
-        return incoming.limit(0)
+        return
     keys = [key] if isinstance(key, str) else list(key)
     if table_exists(spark, store):
         current = spark.read.parquet(store).where(F.col("part").isin(touched)).select(*incoming.columns)
@@ -113,5 +115,6 @@ def merge_latest(
     merged.write.mode("overwrite").parquet(target)
     staged = spark.read.parquet(target)
     overwrite_partitions(staged, store, ["part"])
+    if then is not None:
+        then(staged)
     remove_folder_written_by_batch(spark, target)
-    return spark.read.parquet(store).where(F.col("part").isin(touched))

@@ -30,12 +30,14 @@ def response_counts(
     bucket = F.pmod(F.xxhash64("contact_id"), F.lit(buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = merge_latest(batch.select(*CONTACT_COLUMNS), batch_id, store, staging, "contact_id",
-                              ["ingested_at"], bucket)
-        partial = latest.groupBy("part", "campaign_id", utc_day("contacted_at").alias("day")).agg(
-            F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("accepted") == 1).alias("accepted")
-        )
-        overwrite_partitions(partial, counts, ["part"])
+        def recount(latest: DataFrame) -> None:
+            partial = latest.groupBy("part", "campaign_id", utc_day("contacted_at").alias("day")).agg(
+                F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("accepted") == 1).alias("accepted")
+            )
+            overwrite_partitions(partial, counts, ["part"])
+
+        merge_latest(batch.select(*CONTACT_COLUMNS), batch_id, store, staging, "contact_id", ["ingested_at"],
+                     bucket, recount)
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")

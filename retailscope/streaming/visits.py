@@ -2,9 +2,10 @@
 
 Both keep a de-duplicated copy of the views, partitioned so that a micro-batch
 rewrites only what it touches, and recompute their result for those partitions:
-hourly counts per UTC day (a late view re-counts its own day only) and sessions
-per customer-hash bucket (a late view can join, split or merge sessions of its
-own customer only).  No watermark drops late rows.
+hourly counts per UTC day (a late view re-counts its own day only; the count
+table, one row per hour, is small and replaced whole) and sessions per
+customer-hash bucket (a late view can join, split or merge sessions of its own
+customer only).  No watermark drops late rows.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from .common import (
     landing_stream,
     merge_latest,
     overwrite_partitions,
+    remove_folder_written_by_batch,
     run_available,
     stream_home,
     table_exists,
 )
 
-SESSION_BUCKETS = 256
+SESSION_BUCKETS = 64
 
 HOURLY_SCHEMA = StructType([
     StructField("window_start", TimestampType()),
@@ -42,14 +44,29 @@ def hourly_counts(spark: SparkSession, folder: str, pattern: str, max_files_per_
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        def recount(days: DataFrame) -> None:
+            session = days.sparkSession
+            hourly = days.groupBy(utc_hour_start("visited_at").alias("window_start")).agg(
+                F.count(F.lit(1)).alias("views"),
+                F.count_distinct("ID").alias("customers"),
+                F.count_if(F.col("ID").isNull()).alias("anonymous_views"),
+            )
+            if table_exists(session, counts):
+                touched_days = days.select(F.col("part").alias("_day")).distinct()
+                kept = session.read.parquet(counts).join(
+                    touched_days, utc_day("window_start") == F.col("_day"), "left_anti"
+                )
+                hourly = kept.unionByName(hourly)
+            # The table has one row per hour whatever the data volume, so it is
+            # replaced whole: staged first, since Spark cannot overwrite a path
+            # it is reading.
+            target = f"{staging}/counts-{batch_id}"
+            hourly.write.mode("overwrite").parquet(target)
+            session.read.parquet(target).coalesce(1).write.mode("overwrite").parquet(counts)
+            remove_folder_written_by_batch(session, target)
+
         views = batch.select("visit_id", "ID", "visited_at", "ingested_at")
-        days = merge_latest(views, batch_id, store, staging, "visit_id", ["ingested_at"], utc_day("visited_at"))
-        hourly = days.groupBy("part", utc_hour_start("visited_at").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("views"),
-            F.count_distinct("ID").alias("customers"),
-            F.count_if(F.col("ID").isNull()).alias("anonymous_views"),
-        )
-        overwrite_partitions(hourly, counts, ["part"])
+        merge_latest(views, batch_id, store, staging, "visit_id", ["ingested_at"], utc_day("visited_at"), recount)
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
@@ -77,9 +94,11 @@ def sessions_incremental(
         views = batch.where(F.col("ID").isNotNull()).select(
             "ID", "visit_id", "visited_at", "page", "campaign_id", "ingested_at"
         )
-        touched = merge_latest(views, batch_id, store, staging, "visit_id", ["ingested_at"], bucket)
-        rebuilt = sessions_from_views(touched.select("ID", "visit_id", "visited_at", "page", "campaign_id"))
-        overwrite_partitions(rebuilt.withColumn("part", bucket), table, ["part"])
+        def rebuild(touched: DataFrame) -> None:
+            rebuilt = sessions_from_views(touched.select("ID", "visit_id", "visited_at", "page", "campaign_id"))
+            overwrite_partitions(rebuilt.withColumn("part", bucket), table, ["part"])
+
+        merge_latest(views, batch_id, store, staging, "visit_id", ["ingested_at"], bucket, rebuild)
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
