@@ -164,7 +164,7 @@ def income_model(typed: DataFrame, train_filter: Column | None = None):
         inputCols=[f"{c}_f" for c in IMPUTATION_NUMERIC] + [f"{c}_ix" for c in IMPUTATION_CATEGORICAL],
         outputCol="features", handleInvalid="keep",
     )
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=SEED)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=SEED)
     train = data.where(F.col("label").isNotNull())
     if train_filter is not None:
         train = train.where(train_filter)
