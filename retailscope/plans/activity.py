@@ -130,8 +130,22 @@ def recent_visits(session_table: DataFrame, as_of: dt.datetime = DEFAULT_VISITS_
     )
 
 
+def recent_visits_from_views(visits: DataFrame, as_of: dt.datetime = DEFAULT_VISITS_AS_OF,
+                             days: int = VISIT_WINDOW_DAYS, gap_minutes: int = 30) -> DataFrame:
+    """``recent_visits`` computed from raw views, reading only the views that can
+    matter.
+
+    Whether a view starts a session depends only on the view before it, so views
+    more than one gap before the window cannot change any session that starts in
+    the window; they are filtered out at the scan.
+    """
+    earliest = as_of - dt.timedelta(days=days) - dt.timedelta(minutes=gap_minutes)
+    relevant = visits.where(F.col("visited_at") >= _utc_literal(earliest))
+    return recent_visits(sessions(relevant, gap_minutes), as_of, days)
+
+
 def monthly_web_visits(spark: SparkSession, root: str) -> DataFrame:
-    return recent_visits(sessions(read_table(spark, root, "site_visits")))
+    return recent_visits_from_views(read_table(spark, root, "site_visits"))
 
 
 def conversion(visits: DataFrame, purchases: DataFrame) -> DataFrame:
