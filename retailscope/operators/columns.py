@@ -77,3 +77,15 @@ def collapse_categories(df: DataFrame, column: str, keep: Iterable[str], other:
     """Keep listed values; every other value, NULL included, becomes ``other``."""
     _check_present(df, [column])
     return df.withColumn(column, collapsed(F.col(column), keep, other))
+
+
+def apply_schema(df: DataFrame, schema: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Declared names and types, bound by source name, never by position.
+
+    ``schema`` maps each source column to (output name, Spark SQL type); values
+    that do not convert become NULL rather than failing the job.
+    """
+    _check_present(df, schema.keys())
+    return df.select(*[
+        F.col(src).try_cast(dtype).alias(name) for src, (name, dtype) in schema.items()
+    ])

@@ -181,3 +181,25 @@ def unreconciled(reconciliation: DataFrame) -> DataFrame:
         F.col("total_lines")
         != F.col("blank_lines") + F.col("header_lines") + F.col("good_rows") + F.col("rejected_rows")
     )
+
+
+def read_delivered_lines(spark, path: str) -> DataFrame:
+    """Delivered CSV files at ``path`` (a folder, file or glob on any Hadoop file
+    system) as (source_file, line_no, line) rows.
+
+    Each file is read whole and split into numbered lines, so line numbers are
+    exact and every file keeps its own header.  A final newline does not make an
+    extra line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("value")
+    )
+    body = F.regexp_replace("value", "\n$", "")
+    return files.select("source_file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
+        "source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
+def ingest_csv_files(spark, path: str) -> DataFrame:
+    """Typed raw rows from delivered CSV files, columns bound by each file's header."""
+    return typed_rows(classify_lines(read_delivered_lines(spark, path)))

@@ -181,3 +181,23 @@ def test_twin_groups_match_union_find(spark):
         want = union_find_groups(rows)
         got = {r.ID: (r.group_id, r.ids) for r in extracts.twin_identity_groups(spark, data_path(folder)).collect()}
         assert got == want
+
+
+def test_delivered_csv_files_round_trip_through_the_line_parser(spark, tmp_path):
+    lines = made_up_lines()
+    for name in {f for f, _, _ in lines}:
+        text = "\n".join(t for f, _, t in sorted(lines) if f == name) + "\n"
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="")
+    read = extract_csv.read_delivered_lines(spark, str(tmp_path))
+    got = sorted((r.source_file.rsplit("/", 1)[-1], r.line_no, r.line) for r in read.collect())
+    assert got == sorted(lines)
+    rows = extract_csv.ingest_csv_files(spark, str(tmp_path)).count()
+    assert rows == len(brute_force(lines)[0])
+
+
+def test_apply_schema_binds_by_name(spark):
+    from retailscope.operators.columns import apply_schema
+
+    df = spark.createDataFrame([("7", "x", "1.5")], "b string, a string, c string")
+    out = apply_schema(df, {"a": ("name", "string"), "b": ("id", "bigint"), "c": ("value", "double")})
+    assert out.columns == ["name", "id", "value"] and tuple(out.first()) == ("x", 7, 1.5)
