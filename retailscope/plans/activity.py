@@ -72,6 +72,35 @@ def customer_purchase_rollup(spark: SparkSession, root: str) -> DataFrame:
     return purchase_rollup(read_table(spark, root, "purchases"))
 
 
+def churn_risk(purchases: DataFrame, as_of: dt.datetime = DEFAULT_ROLLUP_AS_OF, factor: float = 2.0) -> DataFrame:
+    """Customers whose last basket is overdue against their own cadence.
+
+    The mean gap between baskets is (last - first) / (baskets - 1), from plain
+    per-customer aggregates, so heavy buyers need no per-customer window.  A
+    customer with at least two baskets before ``as_of`` is at risk when the days
+    since the last basket exceed ``factor`` times that mean gap.
+    """
+    baskets = unique_purchases(purchases).where(
+        F.col("ID").isNotNull() & (F.col("purchased_at") < _utc_literal(as_of))
+    )
+    per = baskets.groupBy("ID").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.min("purchased_at").alias("first_purchase"),
+        F.max("purchased_at").alias("last_purchase"),
+    ).where(F.col("baskets") >= 2)
+    span_days = (F.unix_micros("last_purchase") - F.unix_micros("first_purchase")) / F.lit(float(86_400_000_000))
+    since_days = (F.unix_micros(_utc_literal(as_of)) - F.unix_micros("last_purchase")) / F.lit(float(86_400_000_000))
+    return per.select(
+        "ID", "baskets", "first_purchase", "last_purchase",
+        (span_days / (F.col("baskets") - 1)).alias("mean_gap_days"),
+        since_days.alias("days_since_last"),
+    ).withColumn("at_risk", F.col("days_since_last") > F.lit(factor) * F.col("mean_gap_days"))
+
+
+def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    return churn_risk(read_table(spark, root, "purchases"))
+
+
 def daily_totals(purchases: DataFrame) -> DataFrame:
     """Per UTC day and normalised channel: baskets, customers and category spend."""
     baskets = unique_purchases(purchases)

@@ -11,7 +11,7 @@ from ..functions.constants import CAMPAIGN_CODES
 from ..operators.joins import bounded_broadcast
 from ..operators.versions import latest_per_key
 from ..sources.tables import read_table
-from .customers import snapshot_frame
+from .customers import curated_frame, snapshot_frame
 
 CONTACT_COLUMNS = [
     "contact_id", "ID", "campaign_id", "channel", "contacted_at", "responded_at", "accepted", "ingested_at",
@@ -120,3 +120,25 @@ def response_time_quantiles(latest: DataFrame, accuracy: int = QUANTILE_ACCURACY
 
 def approx_response_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return response_time_quantiles(campaign_contact_latest(spark, root))
+
+
+def roi_by_segment(latest: DataFrame, campaigns: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per (marital status, education): contacts, acceptances, cost, revenue and
+    net result of all campaigns, over contacts of curated customers."""
+    dims = bounded_broadcast(campaigns.select("campaign_id", "cost_per_contact", "revenue_per_accept"))
+    segments = curated.select("ID", "EstadoCivil", "Educacao")
+    contacts = latest.where(F.col("ID").isNotNull()).join(dims, "campaign_id").join(segments, "ID")
+    accepted = F.col("accepted") == 1
+    grouped = contacts.groupBy("EstadoCivil", "Educacao").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count_if(accepted).alias("accepted"),
+        F.sum("cost_per_contact").alias("cost"),
+        F.sum(F.when(accepted, F.col("revenue_per_accept")).otherwise(0.0)).alias("revenue"),
+    )
+    return grouped.withColumn("net", F.col("revenue") - F.col("cost"))
+
+
+def campaign_roi_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    return roi_by_segment(
+        campaign_contact_latest(spark, root), read_table(spark, root, "campaigns"), curated_frame(spark, root)
+    )

@@ -692,3 +692,39 @@ ORACLES.update({
     "campaign_response_stream": CAMPAIGN_RESPONSE_STREAM_SQL,
     "incremental_extract_load": LATEST_SNAPSHOT_SQL,
 })
+
+
+# ------------------------------------------------------------ further reports
+
+CAMPAIGN_ROI_BY_SEGMENT_SQL = CUSTOMER_CTES + """
+, latest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM campaign_contacts)
+  QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY ingested_at DESC) = 1
+)
+SELECT c.EstadoCivil, c.Educacao, count(*) AS contacts, count(*) FILTER (WHERE l.accepted = 1) AS accepted,
+       sum(k.cost_per_contact) AS cost,
+       sum(CASE WHEN l.accepted = 1 THEN k.revenue_per_accept ELSE 0.0 END) AS revenue,
+       sum(CASE WHEN l.accepted = 1 THEN k.revenue_per_accept ELSE 0.0 END) - sum(k.cost_per_contact) AS net
+FROM latest l JOIN campaigns k ON k.campaign_id = l.campaign_id JOIN curated c ON c.ID = l.ID
+GROUP BY c.EstadoCivil, c.Educacao
+"""
+
+CUSTOMER_CHURN_RISK_SQL = """
+WITH b AS (
+  SELECT ID, count(*) AS baskets, min(purchased_at) AS first_purchase, max(purchased_at) AS last_purchase
+  FROM (SELECT DISTINCT * FROM purchases)
+  WHERE ID IS NOT NULL AND purchased_at < TIMESTAMPTZ '2015-01-01 00:00:00+00'
+  GROUP BY ID HAVING count(*) >= 2
+)
+SELECT ID, baskets, first_purchase, last_purchase,
+  (epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000.0 / (baskets - 1) AS mean_gap_days,
+  (epoch_us(TIMESTAMPTZ '2015-01-01 00:00:00+00') - epoch_us(last_purchase)) / 86400000000.0 AS days_since_last,
+  (epoch_us(TIMESTAMPTZ '2015-01-01 00:00:00+00') - epoch_us(last_purchase)) / 86400000000.0
+    > 2 * (epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000.0 / (baskets - 1) AS at_risk
+FROM b
+"""
+
+ORACLES.update({
+    "campaign_roi_by_segment": CAMPAIGN_ROI_BY_SEGMENT_SQL,
+    "customer_churn_risk": CUSTOMER_CHURN_RISK_SQL,
+})
