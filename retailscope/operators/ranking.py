@@ -54,13 +54,21 @@ def position_in_order(
     keys = groups + vals + ["_bucket"]
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     value_order = [(F.col(v).desc_nulls_last() if descending else F.col(v).asc_nulls_first()) for v in vals]
-    before = (
-        Window.partitionBy(*groups)
-        .orderBy(*value_order, F.col("_bucket").asc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    if size_name:
+    earlier = Window.unboundedPreceding, -1
+    # Offsets in two levels, so no single task sorts every bucket: rows of earlier
+    # values within the group (one row per distinct value), then rows of earlier
+    # id ranges within the value (a window per value).
+    in_value = Window.partitionBy(*groups, *vals).orderBy("_bucket").rowsBetween(*earlier)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(in_value), F.lit(0)))
+    if vals:
+        per_value = counts.groupBy(*groups, *vals).agg(F.sum("_n").alias("_vn"))
+        before_value = Window.partitionBy(*groups).orderBy(*value_order).rowsBetween(*earlier)
+        per_value = per_value.withColumn("_voff", F.coalesce(F.sum("_vn").over(before_value), F.lit(0)))
+        if size_name:
+            per_value = per_value.withColumn(size_name, F.sum("_vn").over(Window.partitionBy(*groups)))
+        offsets = _null_safe_join(offsets, per_value.drop("_vn"), groups + vals)
+        offsets = offsets.withColumn("_offset", F.col("_offset") + F.col("_voff")).drop("_voff")
+    elif size_name:
         offsets = offsets.withColumn(size_name, F.sum("_n").over(Window.partitionBy(*groups)))
     offsets = offsets.drop("_n")
     inside = Window.partitionBy(*keys).orderBy(F.col(id_col).asc())

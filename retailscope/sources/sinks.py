@@ -32,11 +32,12 @@ def text_schema_for_dates(schema: StructType) -> StructType:
     ])
 
 
+# NULL is written as CSV_NULL and empty text as a quoted empty field ("", the
+# writer's default), so the two stay distinct when read back; outer spaces kept.
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "nullValue": CSV_NULL,
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
