@@ -7,6 +7,7 @@ Training data stays distributed; only fixed-size summaries reach the driver
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -75,22 +76,28 @@ def kmeans_segments(
     moves, so every customer is nearest to the mean of its own segment.
     """
     names = list(features)
-    scaled = standardise(df, features, key).cache()
+    scaled = standardise(df, features, key).persist(StorageLevel.MEMORY_AND_DISK)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(scaled)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = scaled.withColumn("segment", _nearest(names, centres))
-    for _ in range(100):
+    # Each step is a fresh plan over the persisted features: the assignment
+    # depends only on the features and the k centres, so no lineage builds up.
+    # Lloyd steps strictly lower the within-segment sum of squares whenever an
+    # assignment changes, so they stop; the bound only guards against a cycle of
+    # exactly tied distances.
+    for _ in range(10_000):
+        assigned = scaled.withColumn("segment", _nearest(names, centres))
         means = assigned.groupBy("segment").agg(*[F.avg(n).alias(n) for n in names]).orderBy("segment").collect()
         if len(means) < k:
             break
         new_centres = [[float(r[n]) for n in names] for r in means]
-        moved = assigned.withColumn("_new", _nearest(names, new_centres)).cache()
-        changed = moved.where(F.col("_new") != F.col("segment")).limit(1).count()
-        assigned = moved.drop("segment").withColumnRenamed("_new", "segment")
-        if changed == 0:
+        moved = scaled.where(_nearest(names, centres) != _nearest(names, new_centres)).limit(1).count()
+        centres = new_centres
+        if moved == 0:
             break
-    return assigned.select(key, F.col("segment").cast("int").alias("segment"))
+    else:
+        raise RuntimeError("k-means did not reach a fixed point")
+    return scaled.select(key, _nearest(names, centres).cast("int").alias("segment"))
 
 
 def customer_kmeans_segments(spark: SparkSession, root: str, k: int = DEFAULT_SEGMENTS) -> DataFrame:
@@ -131,7 +138,10 @@ def response_scores(curated: DataFrame, label: str = "Resposta") -> DataFrame:
         outputCol="raw_features", handleInvalid="keep",
     )
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=50)
+    # Fitting makes several passes (indexers, scaler, optimiser); keep the input
+    # once instead of recomputing it from the extracts for every pass.
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=[*indexers, encoder, assembler, scaler, lr]).fit(data.where(~holdout()))
     scored = model.transform(data)
     return scored.select("ID", vector_to_array("probability")[1].alias("score"))
@@ -165,6 +175,7 @@ def income_model(typed: DataFrame, train_filter: Column | None = None):
         outputCol="features", handleInvalid="keep",
     )
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=SEED)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(F.col("label").isNotNull())
     if train_filter is not None:
         train = train.where(train_filter)
