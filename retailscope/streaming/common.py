@@ -32,13 +32,15 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def stream_home(spark: SparkSession, job: str, folder: str, pattern: str) -> str:
+def stream_home(spark: SparkSession, job: str, folder: str, pattern: str, layout: str = "") -> str:
     """Shared folder of one job over one source: checkpoint, state and tables.
 
-    Keyed by the source, so the same job over another landing folder starts fresh,
-    while a rerun over the same folder resumes from its checkpoint.
+    Keyed by the source and by the job's storage layout (for example its bucket
+    count), so the same job over another landing folder, or with another layout,
+    starts fresh, while a rerun over the same folder and layout resumes from its
+    checkpoint.
     """
-    digest = hashlib.sha1(f"{folder.rstrip('/')}|{pattern}".encode()).hexdigest()[:16]
+    digest = hashlib.sha1(f"{folder.rstrip('/')}|{pattern}|{layout}".encode()).hexdigest()[:16]
     return shared_path(spark, "streams", job, digest)
 
 

@@ -24,7 +24,7 @@ def response_counts(
     result sums the partial counts of all buckets.  A correction moves a contact
     between counts because its bucket is recounted from its latest state.
     """
-    home = stream_home(spark, "campaign_response", folder, pattern)
+    home = stream_home(spark, "campaign_response", folder, pattern, f"buckets={buckets}")
     store, counts, staging = f"{home}/contacts", f"{home}/bucket_counts", f"{home}/staging"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     bucket = F.pmod(F.xxhash64("contact_id"), F.lit(buckets))

@@ -25,7 +25,7 @@ def load_deliveries(
     buckets: int = MASTER_BUCKETS,
 ) -> DataFrame:
     """Upsert every available delivery into the master; return the master."""
-    home = stream_home(spark, "customer_master", folder, pattern)
+    home = stream_home(spark, "customer_master", folder, pattern, f"buckets={buckets}")
     store, staging = f"{home}/master", f"{home}/staging"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     columns = SOURCE_COLUMNS + LOAD_COLUMNS

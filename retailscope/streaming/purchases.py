@@ -19,7 +19,7 @@ def dedup_purchases(
     ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
     the id state lives on local disk instead of the executor heap.
     """
-    home = stream_home(spark, "purchase_dedup", folder, pattern)
+    home = stream_home(spark, "purchase_dedup", folder, pattern, "dedup-state")
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     table = f"{home}/baskets"
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch).dropDuplicates(["purchase_id"])

@@ -39,7 +39,7 @@ HOURLY_SCHEMA = StructType([
 def hourly_counts(spark: SparkSession, folder: str, pattern: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Views, distinct customers and anonymous views per UTC hour, kept up to
     date as deliveries arrive; late views re-count their day."""
-    home = stream_home(spark, "hourly_visit_counts", folder, pattern)
+    home = stream_home(spark, "hourly_visit_counts", folder, pattern, "views-by-day;hourly-table")
     store, counts, staging = f"{home}/views", f"{home}/hourly_counts", f"{home}/staging"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
 
@@ -85,7 +85,7 @@ def sessions_incremental(
 ) -> DataFrame:
     """Sessions of logged-in views, rebuilt for the customer buckets each delivery
     touches, so late views land in the right session."""
-    home = stream_home(spark, "visit_sessions", folder, pattern)
+    home = stream_home(spark, "visit_sessions", folder, pattern, f"buckets={buckets}")
     store, table, staging = f"{home}/views", f"{home}/sessions", f"{home}/staging"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     bucket = F.pmod(F.xxhash64("ID"), F.lit(buckets))
