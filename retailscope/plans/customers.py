@@ -31,7 +31,6 @@ from ..functions.constants import (
     OTHER_STATUS,
     SOURCE_COLUMNS,
     SPEND_COLUMNS,
-    TYPED_COLUMNS,
     TYPED_NAMES,
 )
 from ..operators.columns import collapsed, recoded

@@ -32,9 +32,6 @@ _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-KINDS = ("blank", "header", "good", "rejected")
-
-
 def clean_line(line: Column, line_no: Column) -> Column:
     """Line text without a leading byte-order mark (first line only) and
     without one trailing carriage return."""

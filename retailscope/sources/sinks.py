@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
 # Marker for NULL in CSV output, so NULL and empty text stay distinct.
 CSV_NULL = "\\N"
@@ -26,12 +26,6 @@ def dates_to_text(df: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
     ])
 
 
-def text_schema_for_dates(schema: StructType) -> StructType:
-    return StructType([
-        StructField(f.name, StringType(), True) if isinstance(f.dataType, DateType) else f for f in schema.fields
-    ])
-
-
 # NULL is written as CSV_NULL and empty text as a quoted empty field ("", the
 # writer's default), so the two stay distinct when read back; outer spaces kept.
 _CSV_OPTIONS = {

@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from retailscope.functions import columns as C
 from retailscope.functions.constants import AGE_BANDS, INCOME_BAND_DEFAULT, INCOME_BANDS
