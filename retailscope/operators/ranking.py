@@ -107,3 +107,39 @@ def top_k_per_group(
 def score_band(position: Column, total: Column, scores: int = 5) -> Column:
     """Score 1..scores of a 1-based position among ``total`` rows: ceil(scores*p/n)."""
     return F.ceil(F.lit(scores) * position / total).cast("int")
+
+
+def position_scores(
+    df: DataFrame,
+    id_col: str,
+    value: str,
+    descending: bool = False,
+    name: str = "score",
+    scores: int = 5,
+) -> DataFrame:
+    """(``id_col``, ``name``) with ``name`` = ceil(scores * p / n), p being the
+    row's 1-based position when all n rows are sorted by ``value`` (then
+    ``id_col`` ascending).  ``id_col`` must identify rows.
+
+    Rows of one value hold consecutive positions, so a value whose first and
+    last positions share a score gives that score to all its rows; only values
+    straddling a score boundary (at most scores - 1 of them) need per-row
+    positions.  The per-value table has one row per distinct value.
+    """
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    per_value = (
+        counts.withColumn(
+            "_off", F.coalesce(F.sum("_n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
+                               F.lit(0))
+        )
+        .withColumn("_total", F.sum("_n").over(Window.partitionBy()))
+        .withColumn("_lo", score_band(F.col("_off") + 1, F.col("_total"), scores))
+        .withColumn("_hi", score_band(F.col("_off") + F.col("_n"), F.col("_total"), scores))
+        .select(value, "_off", "_total", "_lo", "_hi")
+    )
+    joined = _null_safe_join(df.select(id_col, value), per_value, [value])
+    plain = joined.where(F.col("_lo") == F.col("_hi")).select(id_col, F.col("_lo").alias(name))
+    split = position_in_order(joined.where(F.col("_lo") != F.col("_hi")), [value], id_col, name="_pos")
+    split = split.select(id_col, score_band(F.col("_off") + F.col("_pos"), F.col("_total"), scores).alias(name))
+    return plain.unionByName(split)

@@ -307,19 +307,25 @@ def top_spenders_per_education(spark: SparkSession, root: str, k: int = 10) -> D
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Recency, frequency and monetary scores 1-5 by position in sorted order."""
+    """Recency, frequency and monetary scores 1-5 by position in sorted order.
+
+    Scores come from per-value position ranges; only rows of values that straddle
+    a score boundary are ranked individually.
+    """
     base = curated_frame(spark, root).select(
         "ID",
         F.col("Num_dias_ultima_compra").alias("_r"),
         (F.col("ComprasPeloSite").cast("long") + F.col("ComprasPeloCatalogo") + F.col("ComprasEmLoja")).alias("_f"),
         F.col("GastoTotal").alias("_m"),
     )
-    scored = ranking.position_in_order(base, [], "ID", value="_r", descending=True, name="_pr", size_name="_size")
-    scored = ranking.position_in_order(scored, [], "ID", value="_f", name="_pf")
-    scored = ranking.position_in_order(scored, [], "ID", value="_m", name="_pm")
-    r = ranking.score_band(F.col("_pr"), F.col("_size"))
-    f = ranking.score_band(F.col("_pf"), F.col("_size"))
-    m = ranking.score_band(F.col("_pm"), F.col("_size"))
+    # The small base is read by every scoring branch; checkpointing it to the
+    # shared checkpoint folder computes the customer pipeline once.
+    base = base.checkpoint()
+    r_scores = ranking.position_scores(base, "ID", "_r", descending=True, name="_rs")
+    f_scores = ranking.position_scores(base, "ID", "_f", name="_fs")
+    m_scores = ranking.position_scores(base, "ID", "_m", name="_ms")
+    scored = r_scores.join(f_scores, "ID").join(m_scores, "ID")
+    r, f, m = F.col("_rs"), F.col("_fs"), F.col("_ms")
     return scored.select(
         "ID", r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),
         F.concat(r.cast("string"), f.cast("string"), m.cast("string")).alias("rfm"),
