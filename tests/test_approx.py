@@ -72,7 +72,7 @@ def test_top_pages_list_every_heavy_path(spark):
     root = data_path("sf0.1")
     visits = pd.read_parquet(f"{root}/site_visits.parquet", columns=["visit_id", "visited_at", "page"])
     visits = visits.drop_duplicates("visit_id")
-    visits["month"] = visits["visited_at"].dt.tz_convert("UTC").dt.to_period("M").dt.start_time.dt.date
+    visits["month"] = visits["visited_at"].dt.tz_convert("UTC").dt.tz_localize(None).dt.to_period("M").dt.start_time.dt.date
     visits["path"] = visits["page"].str.split("?", n=1).str[0]
     counts = visits.groupby(["month", "path"]).size()
     totals = visits.groupby("month").size()
