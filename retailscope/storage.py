@@ -7,6 +7,8 @@ temporary folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 LIBRARY_FOLDER = "retailscope"
@@ -41,3 +43,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to a folder of its own and return it read back.
+
+    Every call gets a new folder, so results of earlier calls stay readable and
+    a lost executor re-reads the files instead of repeating the work.
+    """
+    path = shared_path(df.sparkSession, "runs", f"{name}-{uuid.uuid4().hex}")
+    return write_table(df, path, partition_by)
