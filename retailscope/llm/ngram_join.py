@@ -15,7 +15,9 @@ never compares all pairs:
    found are contracted to components.  Only keys that still join different
    components are compared in full.  A large family of copies therefore costs
    about one comparison per member.
-4. Every candidate is verified on the whole sets.
+4. Candidates that differ in too many of 1,024 parity bits are dropped: every
+   such bit stands for a token that only one of the two sets has.
+5. Every other candidate is verified on the whole sets.
 
 Equal sets count once, under a 64-bit fingerprint, before anything is shuffled.
 """
@@ -36,6 +38,9 @@ from retailscope.storage import run_table
 #: Counters for the frequency order of tokens (four bytes each, sent to every task).
 COUNTERS = 1 << 22
 _SLICES = 64
+#: Ids of documents sent to every task at most, to pick the texts to verify; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+_PARITY_WORDS = 16
 #: Sets below this size index all tokens singly.
 _SMALL = 64
 
@@ -59,29 +64,39 @@ def _fingerprint(tokens: np.ndarray) -> int:
     return int(mix(tokens + np.uint64(len(tokens))).sum(dtype=np.uint64).astype(np.int64))
 
 
+_SURVEY = ["doc_id", "n_shingles", "set_id", "parity", "slice", "counts"]
+
+
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """For each of 1,024 groups of tokens, whether the set has an odd number of them; as 16 integers."""
+    odd = np.bincount(((tokens >> np.uint64(24)) % np.uint64(64 * _PARITY_WORDS)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _survey(size: int):
     """Per document its set's size and fingerprint; per task its counts of tokens, in slices."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = np.zeros(COUNTERS, np.uint32), set()
         for batch in chunks(batches):
-            sizes, prints = [], []
+            sizes, prints, parities = [], [], []
             for tokens in token_sets(batch.column("text"), size):
                 sizes.append(len(tokens))
                 prints.append(_fingerprint(tokens))
+                parities.append(_parity(tokens))
                 if prints[-1] not in seen:
                     seen.add(prints[-1])
                     np.add.at(counts, (tokens % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
             none = pa.nulls(len(sizes))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "slice", "counts"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(parities, pa.list_(pa.int64())), none.cast(pa.int32()), none.cast(pa.binary())],
+                _SURVEY,
             )
         if seen:
             none = pa.nulls(_SLICES).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array(range(_SLICES), pa.int32()), pa.array([x.tobytes() for x in np.split(counts, _SLICES)], pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "slice", "counts"],
+                [none, none, none, pa.nulls(_SLICES).cast(pa.list_(pa.int64())), pa.array(range(_SLICES), pa.int32()), pa.array([x.tobytes() for x in np.split(counts, _SLICES)], pa.binary())],
+                _SURVEY,
             )
 
     return run
@@ -169,11 +184,19 @@ def _possible(a: str, b: str, percent: int) -> str:
         and {a}.place <= {a}.n - {need} + {classes} and {b}.place <= {b}.n - {need} + {classes}"""
 
 
+def _near(a: str, b: str, percent: int) -> str:
+    """SQL condition: the parity bits of sets ``a`` and ``b`` allow them to be similar."""
+    apart = " + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(_PARITY_WORDS))
+    return f"{100 + percent} * ({apart}) <= {100 - percent} * ({a}.n + {b}.n)"
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set ids whose whole sets are similar enough."""
     pairs = run_table(pairs, "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     holders = run_table(sets.join(involved, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "holders")
+    if holders.count() <= BROADCAST_IDS:
+        holders = F.broadcast(holders)
     arrays = docs.join(holders, "doc_id").select("set_id", "text").mapInArrow(_arrays(size), "set_id long, tokens array<long>")
     arrays = run_table(arrays, "token-sets")
     both = pairs.join(arrays.toDF("a", "left"), "a").join(arrays.toDF("b", "right"), "b")
@@ -193,8 +216,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    survey = run_table(docs.mapInArrow(_survey(size), "doc_id long, n_shingles long, set_id long, slice int, counts binary"), "token-survey")
+    survey = run_table(docs.mapInArrow(_survey(size), "doc_id long, n_shingles long, set_id long, parity array<long>, slice int, counts binary"), "token-survey")
     sets = survey.where("slice is null").select("doc_id", "n_shingles", "set_id")
+    outlines = survey.where("n_shingles > 0").groupBy("set_id").agg(F.first(F.struct(F.col("n_shingles").alias("n"), "parity")).alias("outline"))
     slices = survey.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary")
     counts = np.concatenate([np.frombuffer(bytes(x.counts), np.uint32) for x in slices.orderBy("slice").collect()] or [np.zeros(COUNTERS, np.uint32)])
     frequent = int(8 * counts.mean()) + 64
@@ -205,14 +229,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     index = run_table(index.where("hub.set_id < last").drop("last"), "shared-tokens").withColumn("own", F.struct("set_id", "n", "place"))
 
     hubs = index.where("set_id != hub.set_id").where(_possible("own", "hub", percent))
-    links = run_table(_verified(hubs.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), docs, sets, size, percent), "hub-links")
+    hubs = hubs.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    hubs = hubs.join(outlines.toDF("a", "left"), "a").join(outlines.toDF("b", "right"), "b").where(_near("left", "right", percent))
+    links = run_table(_verified(hubs.select("a", "b"), docs, sets, size, percent), "hub-links")
     joined = star_components(links, "a", "b").withColumnRenamed("node", "set_id")
 
     split = index.select("key", "own", "set_id").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     ends = split.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    split = run_table(split.join(ends, "key", "left_semi").select("key", "own", "component").distinct(), "split-tokens")
+    split = split.join(ends, "key", "left_semi").select("key", "set_id", "own", "component").distinct()
+    own = F.struct("set_id", "own.n", "own.place", "outline.parity").alias("own")
+    split = run_table(split.join(outlines, "set_id").select("key", own, "component"), "split-tokens")
     x, y = split.alias("x"), split.select("key", F.col("own").alias("other"), F.col("component").alias("across")).alias("y")
-    rest = x.join(y, F.expr("x.key = y.key and own.set_id < other.set_id and component != across and " + _possible("own", "other", percent)))
+    rest = x.join(y, F.expr("x.key = y.key and own.set_id < other.set_id and component != across and " + _possible("own", "other", percent) + " and " + _near("own", "other", percent)))
     more = _verified(rest.select(F.col("own.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct(), docs, sets, size, percent)
 
     # Documents join through the smallest document of their set, and sets through their links.
