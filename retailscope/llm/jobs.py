@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm import bpe, decontamination, ngram_join, pii, quality
+from retailscope.llm import bpe, decontamination, ngram_join, pii, quality, repeated_phrases, suffix_dedup, url_filter, warc
 from retailscope.sources.tables import read_table
 
 
@@ -60,3 +60,30 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text decoded from them."""
     return bpe.token_digests(read_table(spark, root, "documents"), vocabulary_path())
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, index the captures, and report every record as read back through the index."""
+    captures = warc.write_archives(read_table(spark, root, "pages"), date="2014-12-31T00:00:00Z")
+    records = warc.read_records(warc.all_captures(warc.build_index(captures)))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+#: Decisions about sites that the trees learn from and never overrule.
+SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL may be crawled, by site rule or by the trees."""
+    return url_filter.judge_urls(read_table(spark, root, "pages"), SITE_RULES)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return suffix_dedup.repeated_passages(read_table(spark, root, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat an earlier one, with a digest of the words that stay."""
+    found = repeated_phrases.remove_repeated_phrases(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

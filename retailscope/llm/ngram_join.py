@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailscope.llm.words import _range_hashes, chunks, mix, split_words
+from retailscope.llm.words import chunks, mix, range_hashes, split_words
 from retailscope.operators.components import star_components
 from retailscope.storage import run_table
 
@@ -55,7 +55,7 @@ def token_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         if cuts[i] < cuts[i + 1]:
             yield np.unique(grams[cuts[i] : cuts[i + 1]])
         elif first[i] < first[i + 1]:
-            yield _range_hashes(hashes[first[i] : first[i + 1]], np.array([0]), np.array([first[i + 1] - first[i]]))
+            yield range_hashes(hashes[first[i] : first[i + 1]], np.array([0]), np.array([first[i + 1] - first[i]]))
         else:
             yield np.empty(0, np.uint64)
 

@@ -42,7 +42,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``values[start:end]`` for every range, from one running sum."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
@@ -70,14 +70,14 @@ class Words:
         return np.searchsorted(self.text, np.arange(len(self.offsets)))
 
     def hashes(self) -> np.ndarray:
-        return _range_hashes(_BYTE_VALUES[self.data], self.starts, self.ends)
+        return range_hashes(_BYTE_VALUES[self.data], self.starts, self.ends)
 
     def grams(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``size`` words within one text."""
         if len(hashes) < size:
             return np.empty(0, np.int64), np.empty(0, np.uint64)
         at = np.flatnonzero(self.text[: len(hashes) - size + 1] == self.text[size - 1 :])
-        return at, _range_hashes(hashes, at, at + size)
+        return at, range_hashes(hashes, at, at + size)
 
 
 def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = WHITE_SPACE) -> Words:
@@ -111,3 +111,18 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every ``size`` neighbouring words, also across the ends of texts."""
+    at = np.arange(len(hashes) - size + 1)
+    return range_hashes(hashes, at, at + size)
+
+
+def sliding(reduce: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """``reduce`` (minimum or maximum) over every ``size`` neighbouring values."""
+    width = 1
+    while 2 * width <= size:
+        values = reduce(values[:-width], values[width:])
+        width *= 2
+    return reduce(values[: len(values) - (size - width)], values[size - width :]) if size > width else values
