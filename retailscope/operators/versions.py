@@ -42,13 +42,13 @@ def version_history(
 ) -> DataFrame:
     """Slowly changing history: one row per run of equal consecutive versions.
 
-    Rows are exact-deduplicated, ordered per key by ``order``; a row equal to the
-    previous row of its key on ``compared`` merges into it.  Each kept version gets
+    Rows are ordered per key by ``order``; a row equal to the previous row of its
+    key on ``compared`` merges into it, and so do exact copies.  Each kept version gets
     ``valid_from`` (its first row's ``valid_from`` column), ``valid_to`` (the next
     kept version's start) and ``is_current``.  The window shuffles by key; keys hold
     a handful of versions each, so no partition grows with a hot key.
     """
-    rows = df.where(F.col(key).isNotNull()).distinct()
+    rows = df.where(F.col(key).isNotNull())
     # Ties on ``order`` fall back to the compared values, so the last version is the
     # same row that ``latest_per_key`` picks.
     sort = [F.col(c) for c in order] + [F.col(c) for c in compared if c != key]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import normalised_label, utc_day, utc_month
 from ..operators.sessions import assign_sessions
 from ..sources.tables import read_table
-from ..storage import shared_path, write_table
+from ..storage import run_table
 from .campaigns import campaign_acceptance_flags
 from .customers import curated_frame
 
@@ -98,7 +98,8 @@ def churn_risk(purchases: DataFrame, as_of: dt.datetime = DEFAULT_ROLLUP_AS_OF,
 
 
 def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
-    return churn_risk(read_table(spark, root, "purchases"))
+    """The customers at risk: their last basket is overdue."""
+    return churn_risk(read_table(spark, root, "purchases")).where("at_risk").drop("at_risk")
 
 
 def daily_totals(purchases: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessionise logged-in views, write the sessions table and return it."""
-    return write_table(sessions(read_table(spark, root, "site_visits")), shared_path(spark, "visit_sessions"))
+    return run_table(sessions(read_table(spark, root, "site_visits")), "visit_sessions")
 
 
 def recent_visits(session_table: DataFrame, as_of: dt.datetime = DEFAULT_VISITS_AS_OF,

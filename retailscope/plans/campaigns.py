@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import hours_between, normalised_label
 from ..functions.constants import CAMPAIGN_CODES
-from ..operators.joins import bounded_broadcast
 from ..operators.versions import latest_per_key
 from ..sources.tables import read_table
 from .customers import curated_frame, snapshot_frame
@@ -31,7 +30,7 @@ def campaign_contact_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def acceptance_flags(latest: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per (ID, campaign code): contacts and whether any was accepted."""
-    codes = bounded_broadcast(campaigns.select("campaign_id", "campaign_code"))
+    codes = campaigns.select("campaign_id", "campaign_code")
     return (
         latest.where(F.col("ID").isNotNull())
         .join(codes, "campaign_id")
@@ -56,9 +55,7 @@ def performance(latest: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.count_distinct("ID").alias("customers"),
         F.count_if(F.col("accepted") == 1).alias("accepted"),
     )
-    dims = bounded_broadcast(
-        campaigns.select("campaign_id", "campaign_code", "cost_per_contact", "revenue_per_accept")
-    )
+    dims = campaigns.select("campaign_id", "campaign_code", "cost_per_contact", "revenue_per_accept")
     joined = counts.join(dims, "campaign_id", "full")
     contacts = F.coalesce(F.col("contacts"), F.lit(0).cast("long"))
     accepted = F.coalesce(F.col("accepted"), F.lit(0).cast("long"))
@@ -125,7 +122,7 @@ def approx_response_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def roi_by_segment(latest: DataFrame, campaigns: DataFrame, curated: DataFrame) -> DataFrame:
     """Per (marital status, education): contacts, acceptances, cost, revenue and
     net result of all campaigns, over contacts of curated customers."""
-    dims = bounded_broadcast(campaigns.select("campaign_id", "cost_per_contact", "revenue_per_accept"))
+    dims = campaigns.select("campaign_id", "cost_per_contact", "revenue_per_accept")
     segments = curated.select("ID", "EstadoCivil", "Educacao")
     contacts = latest.where(F.col("ID").isNotNull()).join(dims, "campaign_id").join(segments, "ID")
     accepted = F.col("accepted") == 1

@@ -37,7 +37,7 @@ from ..operators.columns import collapsed, recoded
 from ..operators.filters import drop_incomplete
 from ..operators.versions import latest_per_key
 from ..sources.tables import read_table
-from ..storage import shared_path, write_table
+from ..storage import run_table
 
 # Order in which competing versions of one customer are ranked; the greatest wins.
 VERSION_ORDER = ["extracted_at", "batch_id", "source_file"]
@@ -131,4 +131,4 @@ def typed_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def curated_customers(spark: SparkSession, root: str) -> DataFrame:
     """Build the curated table, write it to the shared folder and return it."""
-    return write_table(curated_frame(spark, root), shared_path(spark, "curated_customers"))
+    return run_table(curated_frame(spark, root), "curated_customers")

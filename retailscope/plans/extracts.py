@@ -15,7 +15,7 @@ from ..operators.components import connected_components
 from ..operators.versions import latest_per_key, version_history
 from ..sources import extract_csv
 from ..sources.tables import read_table
-from ..storage import shared_path, write_table
+from ..storage import run_table
 from .customers import VERSION_ORDER, latest_snapshot
 
 # Day of extract batch 0; batch N is dated N days later.
@@ -36,13 +36,15 @@ def _classified(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse CSV extract lines, write the typed raw rows and the quarantined
-    rejects to the shared folder, and return the typed rows read back."""
+    rejects to the shared folder, and return the typed rows read back.
+
+    The load fails when a file's stored rows and rejects don't make up the lines
+    that were delivered."""
     classified = _classified(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        extract_csv.rejected_lines(classified).write.mode("overwrite").parquet(
-            shared_path(spark, "extract_line_rejects")
-        )
-        rows = write_table(extract_csv.typed_rows(classified), shared_path(spark, "extract_rows"))
+        rejects = run_table(extract_csv.rejected_lines(classified), "extract_line_rejects")
+        rows = run_table(extract_csv.typed_rows(classified), "extract_rows")
+        extract_csv.check_stored(classified.where(F.col("kind").isin("blank", "header")), rows, rejects, read_table(spark, root, "extract_lines"))
     finally:
         classified.unpersist()
     return rows
@@ -128,12 +130,10 @@ def customer_master_upsert(spark: SparkSession, root: str, batch: int = DEFAULT_
     the shared folder; the per-ID actions are returned.
     """
     extracts = read_table(spark, root, "customer_extracts").select(*SOURCE_COLUMNS, *LOAD_COLUMNS)
-    before_path = shared_path(spark, "customer_master", f"through_batch={batch - 1}")
-    after_path = shared_path(spark, "customer_master", f"through_batch={batch}")
-    master = write_table(latest_snapshot(extracts.where(F.col("batch_id") < batch)), before_path)
+    master = run_table(latest_snapshot(extracts.where(F.col("batch_id") < batch)), f"customer_master-{batch - 1}")
     rows = extracts.where((F.col("batch_id") == batch) & F.col("ID").isNotNull())
     actions, merged = merge_batch(master, rows)
-    merged.write.mode("overwrite").parquet(after_path)
+    run_table(merged, f"customer_master-{batch}")
     return actions
 
 
@@ -151,7 +151,7 @@ def change_history(extracts: DataFrame) -> DataFrame:
 def customer_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Build the version history, write it and return it read back."""
     history = change_history(read_table(spark, root, "customer_extracts"))
-    return write_table(history, shared_path(spark, "customer_history"))
+    return run_table(history, "customer_history")
 
 
 # --------------------------------------------------------- linked identities

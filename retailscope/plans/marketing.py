@@ -28,10 +28,13 @@ FROM wanted w LEFT JOIN counts c ON c.year = w.year
 MAX_STORE_PURCHASES = "SELECT max(ComprasEmLoja) AS max_store_purchases FROM marketing"
 
 TOP_STORE_BUYERS_BY_EDUCATION = """
-SELECT Educacao, count(*) AS customers
-FROM marketing
-WHERE ComprasEmLoja = (SELECT max(ComprasEmLoja) FROM marketing)
-GROUP BY Educacao
+SELECT Educacao, customers
+FROM (
+    SELECT Educacao, ComprasEmLoja, count(*) AS customers, max(max(ComprasEmLoja)) OVER () AS most
+    FROM marketing
+    GROUP BY Educacao, ComprasEmLoja
+)
+WHERE ComprasEmLoja = most
 """
 
 MAX_WEB_PURCHASES = "SELECT max(ComprasPeloSite) AS max_web_purchases FROM marketing"

@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..storage import run_table
 from .customers import curated_frame, typed_frame
 
 # Segment features as SQL expressions over the curated table.
@@ -58,22 +59,26 @@ def standardise(df: DataFrame, features: dict[str, str], key: str) -> DataFrame:
     return raw.select(key, *cols)
 
 
+def _distance(names: list[str], centre: list[float]) -> Column:
+    return sum((F.col(n) - F.lit(float(c))) ** 2 for n, c in zip(names, centre))
+
+
 def _nearest(names: list[str], centres: list[list[float]]) -> Column:
-    dists = []
-    for j, centre in enumerate(centres):
-        d = sum((F.col(n) - F.lit(float(c))) ** 2 for n, c in zip(names, centre))
-        dists.append(F.struct(d.alias("d"), F.lit(j).alias("j")))
+    dists = [F.struct(_distance(names, c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centres)]
     return F.least(*dists)["j"] if len(dists) > 1 else F.lit(0)
 
 
 def kmeans_segments(
-    df: DataFrame, features: dict[str, str], key: str = "ID", k: int = DEFAULT_SEGMENTS, seed: int = SEED
+    df: DataFrame, features: dict[str, str], key: str = "ID", k: int = DEFAULT_SEGMENTS, seed: int = SEED,
+    tolerance: float = 1e-7,
 ) -> DataFrame:
     """(key, segment) from k-means on standardised features.
 
     Spark ML's k-means (k-means|| start) finds the clustering; a few exact
-    Lloyd steps then re-centre on member means and re-assign until no customer
-    moves, so every customer is nearest to the mean of its own segment.
+    Lloyd steps then re-centre on member means and re-assign until no centre moves
+    by more than ``tolerance`` in any feature (in standard deviations), so every
+    customer is nearest to the mean of its own segment.  All ``k`` segments have
+    members; fewer than ``k`` different customers are an error.
     """
     names = list(features)
     scaled = standardise(df, features, key).persist(StorageLevel.MEMORY_AND_DISK)
@@ -82,22 +87,26 @@ def kmeans_segments(
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     # Each step is a fresh plan over the persisted features: the assignment
     # depends only on the features and the k centres, so no lineage builds up.
-    # Lloyd steps strictly lower the within-segment sum of squares whenever an
-    # assignment changes, so they stop; the bound only guards against a cycle of
-    # exactly tied distances.
-    for _ in range(10_000):
-        assigned = scaled.withColumn("segment", _nearest(names, centres))
-        means = assigned.groupBy("segment").agg(*[F.avg(n).alias(n) for n in names]).orderBy("segment").collect()
-        if len(means) < k:
+    # Every step lowers the within-segment sum of squares, so the loop ends.
+    while True:
+        distance = F.least(*[_distance(names, c) for c in centres], F.lit(float("inf")))
+        means = scaled.groupBy(_nearest(names, centres).alias("segment")).agg(*[F.avg(n).alias(n) for n in names]).orderBy("segment").collect()
+        moved = [[float(r[n]) for n in names] for r in means]
+        if len(moved) < k:
+            # Give the customer farthest from every centre a segment of its own.
+            far = scaled.withColumn("_far", distance).orderBy(F.desc("_far"), key).first()
+            if far is None or far["_far"] == 0:
+                scaled.unpersist()
+                raise ValueError(f"there are fewer than {k} different customers")
+            centres = moved + [[float(far[n]) for n in names]]
+            continue
+        shift = max(abs(a - b) for old, new in zip(centres, moved) for a, b in zip(old, new)) if len(centres) == k else tolerance + 1
+        centres = moved
+        if shift <= tolerance:
             break
-        new_centres = [[float(r[n]) for n in names] for r in means]
-        moved = scaled.where(_nearest(names, centres) != _nearest(names, new_centres)).limit(1).count()
-        centres = new_centres
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("k-means did not reach a fixed point")
-    return scaled.select(key, _nearest(names, centres).cast("int").alias("segment"))
+    segments = run_table(scaled.select(key, _nearest(names, centres).cast("int").alias("segment")), "segments")
+    scaled.unpersist()
+    return segments
 
 
 def customer_kmeans_segments(spark: SparkSession, root: str, k: int = DEFAULT_SEGMENTS) -> DataFrame:
@@ -143,8 +152,9 @@ def response_scores(curated: DataFrame, label: str = "Resposta") -> DataFrame:
     # once instead of recomputing it from the extracts for every pass.
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(stages=[*indexers, encoder, assembler, scaler, lr]).fit(data.where(~holdout()))
-    scored = model.transform(data)
-    return scored.select("ID", vector_to_array("probability")[1].alias("score"))
+    scores = run_table(model.transform(data).select("ID", vector_to_array("probability")[1].alias("score")), "response-scores")
+    data.unpersist()
+    return scores
 
 
 def response_propensity(spark: SparkSession, root: str) -> DataFrame:
@@ -171,29 +181,38 @@ def income_model(typed: DataFrame, train_filter: Column | None = None):
     imputer = Imputer(inputCols=IMPUTATION_NUMERIC, outputCols=[f"{c}_f" for c in IMPUTATION_NUMERIC], strategy="median")
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in IMPUTATION_CATEGORICAL]
     assembler = VectorAssembler(
-        inputCols=[f"{c}_f" for c in IMPUTATION_NUMERIC] + [f"{c}_ix" for c in IMPUTATION_CATEGORICAL],
+        inputCols=[f"{c}_f" for c in IMPUTATION_NUMERIC] + [f"{c}_oh" for c in IMPUTATION_CATEGORICAL],
         outputCol="features", handleInvalid="keep",
     )
+    # One column per category: trees then take any number of different values.
+    encoder = OneHotEncoder(
+        inputCols=[f"{c}_ix" for c in IMPUTATION_CATEGORICAL], outputCols=[f"{c}_oh" for c in IMPUTATION_CATEGORICAL], dropLast=False
+    )
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=SEED)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(F.col("label").isNotNull())
     if train_filter is not None:
         train = train.where(train_filter)
-    return Pipeline(stages=[imputer, *indexers, assembler, gbt]).fit(train), data
+    return Pipeline(stages=[imputer, *indexers, encoder, assembler, gbt]).fit(train), data
 
 
 def impute_income(typed: DataFrame) -> DataFrame:
-    """Typed customers with ``income_filled``: the known income, or the model's
-    estimate where it is missing, and ``income_imputed`` marking the estimates."""
+    """(ID, Renda_familiar, income_filled, income_imputed) for every customer:
+    the known income, or the model's estimate where it is missing."""
     model, data = income_model(typed)
-    predicted = model.transform(data).select("ID", F.col("prediction").alias("_estimate"))
-    out = typed.join(predicted, "ID", "left")
-    return out.withColumn("income_imputed", F.col("Renda_familiar").isNull()).withColumn(
-        "income_filled", F.coalesce(F.col("Renda_familiar"), F.greatest(F.col("_estimate"), F.lit(0.0)))
-    ).drop("_estimate")
+    known = F.col("label")
+    filled = run_table(
+        model.transform(data).select(
+            "ID",
+            known.alias("Renda_familiar"),
+            F.coalesce(known, F.greatest("prediction", F.lit(0.0))).alias("income_filled"),
+            known.isNull().alias("income_imputed"),
+        ),
+        "incomes",
+    )
+    data.unpersist()
+    return filled
 
 
 def income_imputation_model(spark: SparkSession, root: str) -> DataFrame:
-    return impute_income(typed_frame(spark, root)).select(
-        "ID", "Renda_familiar", "income_filled", "income_imputed"
-    )
+    return impute_income(typed_frame(spark, root))

@@ -7,11 +7,13 @@ is idempotent but not atomic: a reader during the write may see no copy.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import sinks
 from ..sources.tables import read_table
-from ..storage import shared_path, write_table
+from ..storage import run_table, shared_path
 from .customers import curate_customers, latest_snapshot, type_customers
 from .marketing import register_marketing_view
 
@@ -19,12 +21,13 @@ from .marketing import register_marketing_view
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def default_targets(spark: SparkSession) -> dict[str, str]:
+def default_targets(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where the copies of one source folder are published, under the shared folder."""
+    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return {
-        "raw_collection": shared_path(spark, "collections", "customers_raw"),
-        "curated_collection": shared_path(spark, "collections", "customers_curated"),
-        "curated_csv": shared_path(spark, "exports", "customers_curated_csv"),
-        "curated_table": shared_path(spark, "curated_customers"),
+        "raw_collection": shared_path(spark, "collections", source, "customers_raw"),
+        "curated_collection": shared_path(spark, "collections", source, "customers_curated"),
+        "curated_csv": shared_path(spark, "exports", source, "customers_curated_csv"),
     }
 
 
@@ -55,7 +58,7 @@ def publish_curated_csv(curated: DataFrame, target: str) -> DataFrame:
 
 
 def raw_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
-    return publish_raw(read_table(spark, root, "customer_extracts"), default_targets(spark)["raw_collection"])
+    return publish_raw(read_table(spark, root, "customer_extracts"), default_targets(spark, root)["raw_collection"])
 
 
 def _curated(spark: SparkSession, root: str) -> DataFrame:
@@ -63,11 +66,11 @@ def _curated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curated_csv_publish(spark: SparkSession, root: str) -> DataFrame:
-    return publish_curated_csv(_curated(spark, root), default_targets(spark)["curated_csv"])
+    return publish_curated_csv(_curated(spark, root), default_targets(spark, root)["curated_csv"])
 
 
 def curated_documents_publish(spark: SparkSession, root: str) -> DataFrame:
-    t = default_targets(spark)
+    t = default_targets(spark, root)
     return publish_curated_documents(_curated(spark, root), t["curated_collection"], t["raw_collection"])
 
 
@@ -80,9 +83,7 @@ def run_campaign_batch(spark: SparkSession, extracts: DataFrame, targets: dict[s
     """
     sinks.check_distinct_targets(targets["raw_collection"], targets["curated_collection"])
     publish_raw(extracts, targets["raw_collection"])
-    curated = write_table(
-        curate_customers(type_customers(latest_snapshot(extracts))), targets["curated_table"]
-    )
+    curated = run_table(curate_customers(type_customers(latest_snapshot(extracts))), "curated_customers")
     publish_curated_csv(curated, targets["curated_csv"])
     publish_curated_documents(curated, targets["curated_collection"], targets["raw_collection"])
     register_marketing_view(curated)
@@ -90,4 +91,4 @@ def run_campaign_batch(spark: SparkSession, extracts: DataFrame, targets: dict[s
 
 
 def campaign_batch_run(spark: SparkSession, root: str) -> DataFrame:
-    return run_campaign_batch(spark, read_table(spark, root, "customer_extracts"), default_targets(spark))
+    return run_campaign_batch(spark, read_table(spark, root, "customer_extracts"), default_targets(spark, root))

@@ -716,12 +716,13 @@ WITH b AS (
   WHERE ID IS NOT NULL AND purchased_at < TIMESTAMPTZ '2015-01-01 00:00:00+00'
   GROUP BY ID HAVING count(*) >= 2
 )
-SELECT ID, baskets, first_purchase, last_purchase,
-  (epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000.0 / (baskets - 1) AS mean_gap_days,
-  (epoch_us(TIMESTAMPTZ '2015-01-01 00:00:00+00') - epoch_us(last_purchase)) / 86400000000.0 AS days_since_last,
-  (epoch_us(TIMESTAMPTZ '2015-01-01 00:00:00+00') - epoch_us(last_purchase)) / 86400000000.0
-    > 2 * (epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000.0 / (baskets - 1) AS at_risk
-FROM b
+SELECT * FROM (
+  SELECT ID, baskets, first_purchase, last_purchase,
+    (epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400000000.0 / (baskets - 1) AS mean_gap_days,
+    (epoch_us(TIMESTAMPTZ '2015-01-01 00:00:00+00') - epoch_us(last_purchase)) / 86400000000.0 AS days_since_last
+  FROM b
+)
+WHERE days_since_last > 2 * mean_gap_days
 """
 
 ORACLES.update({

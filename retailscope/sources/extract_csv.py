@@ -36,7 +36,7 @@ def clean_line(line: Column, line_no: Column) -> Column:
     """Line text without a leading byte-order mark (first line only) and
     without one trailing carriage return."""
     no_bom = F.when(line_no == 1, F.regexp_replace(line, "^\\x{FEFF}", "")).otherwise(line)
-    return F.regexp_replace(no_bom, "\r$", "")
+    return F.regexp_replace(no_bom, r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -172,6 +172,15 @@ def reconcile_files(classified: DataFrame) -> DataFrame:
     )
 
 
+def check_stored(skipped: DataFrame, rows: DataFrame, rejects: DataFrame, delivered: DataFrame) -> None:
+    """Raise unless each delivered file's lines are all stored, quarantined or skipped."""
+    kept = [x.select("source_file", F.lit(1).alias("n")) for x in (skipped, rows, rejects)]
+    signed = kept[0].union(kept[1]).union(kept[2]).union(delivered.select("source_file", F.lit(-1)))
+    apart = signed.groupBy("source_file").agg(F.sum("n").alias("n")).where("n != 0").orderBy("source_file").limit(5).collect()
+    if apart:
+        raise ValueError("stored and delivered lines differ: " + ", ".join(f"{x.source_file} by {x.n}" for x in apart))
+
+
 def unreconciled(reconciliation: DataFrame) -> DataFrame:
     """Files whose line kinds do not add up to their line count."""
     return reconciliation.where(

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 # Marker for NULL in CSV output, so NULL and empty text stay distinct.
 CSV_NULL = "\\N"
@@ -36,16 +36,25 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
 }
+# Files with line breaks in their values can't be split, so none grows large.
+_CSV_ROWS_PER_FILE = 1_000_000
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == StringType() else F.col(f.name) for f in df.schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the headed CSV folder at ``path`` with ``df`` (no index column)."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    # Text that looks like the marker for NULL gets one more backslash.
+    marked = _texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+    marked.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with its declared schema."""
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    rows = spark.read.options(**_CSV_OPTIONS, multiLine=True).schema(schema).csv(path)
+    return _texts(rows, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
 
 
 def write_documents(

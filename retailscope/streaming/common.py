@@ -2,16 +2,18 @@
 
 Sources are file streams over a landing folder: every new Parquet file is a
 delivery, read in arrival order.  Sinks are partitioned Parquet tables updated
-by ``foreachBatch``: each micro-batch rewrites only the partitions it touches
-(copy-on-write) with dynamic partition overwrite.  Merges keep the latest
-version of every key, which is idempotent, so a micro-batch replayed after a
-failure or restart changes nothing; the stream checkpoint records which
-deliveries are committed.
+by ``foreachBatch``.  A micro-batch writes new versions of the partitions it
+touches into folders of their own, and one small file, put in place last,
+switches all tables of the stream to them.  A stop at any moment leaves the state
+of the last switch whole, and the replay starts from it.  Merges keep the latest
+version of every key, so a micro-batch replayed after its switch changes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,63 +62,86 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def remove_folder_written_by_batch(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this micro-batch wrote itself, once merged."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
+class StreamState:
+    """The tables of one stream, by partition, switched to new versions together.
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay.
-
-    Rows are clustered by partition first, so each partition is written by one
-    task as one file instead of one small file per task.
+    Partitions are named by the text of column ``part``.  Superseded versions stay
+    in storage for readers that still use them.
     """
-    (
-        df.repartition(*partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+
+    def __init__(self, spark: SparkSession, home: str):
+        self.spark, self.home = spark, home
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(home).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = sorted(self._names(f"{home}/switches"))
+        self._number = int(found[-1].split(".")[0]) + 1 if found else 0
+        self._tables: dict[str, dict[str, str]] = {}
+        if found:
+            self._tables = json.loads(spark.read.text(f"{home}/switches/{found[-1]}", wholetext=True).first()[0])
+
+    def _names(self, folder: str) -> list[str]:
+        if not self._fs.exists(self._path(folder)):
+            return []
+        return [x.getPath().getName() for x in self._fs.listStatus(self._path(folder)) if x.getPath().getName()[0] not in "._"]
+
+    def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame | None:
+        """The table, or some of its partitions; None while there are none."""
+        held = self._tables.get(table, {})
+        folders = [v for k, v in held.items() if parts is None or k in parts]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def write(self, table: str, rows: DataFrame, parts: Sequence[str]) -> DataFrame | None:
+        """Write new versions of ``parts`` from ``rows`` and return them; others stay as they are.
+
+        Rows are dealt out by partition, and adaptive execution splits partitions
+        that are large, so a busy day or customer is written by several tasks.
+        """
+        version = f"{self.home}/{table}/{uuid.uuid4().hex}"
+        named = rows.withColumn("in_part", F.col("part").cast("string")).hint("rebalance", F.col("in_part"))
+        named.write.partitionBy("in_part").parquet(version)
+        held = {k: v for k, v in self._tables.get(table, {}).items() if k not in set(parts)}
+        held |= {x.removeprefix("in_part="): f"{version}/{x}" for x in self._names(version)}
+        self._tables[table] = held
+        return self.read(table, parts)
+
+    def switch(self) -> None:
+        """Make everything written so far the state that the next reader finds."""
+        target = f"{self.home}/switches/{self._number:012d}.json"
+        draft = self._path(f"{self.home}/drafts/{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path(f"{self.home}/switches"))
+        out = self._fs.create(draft, True)
+        out.write(json.dumps(self._tables).encode())
+        out.close()
+        if not self._fs.rename(draft, self._path(target)):
+            raise RuntimeError(f"another run of this stream wrote {target}")
+        self._number += 1
 
 
 def merge_latest(
     batch: DataFrame,
-    batch_id: int,
+    state: StreamState,
     store: str,
-    staging: str,
     key: str | Sequence[str],
     order: Sequence[str],
     partition: Column,
-    then: Callable[[DataFrame], None] | None = None,
+    then: Callable[[DataFrame, list[str]], None] | None = None,
 ) -> None:
-    """Merge a micro-batch into the keyed store, keeping the latest row per key.
-
-    ``partition`` assigns every row to a store partition (rows of one key must
-    share it).  Only the partitions the batch touches are read, merged and
-    rewritten: the merge goes to a per-batch staging folder first, because Spark
-    cannot overwrite a path it is reading.  ``then`` receives the merged rows of
-    the touched partitions (with column ``part``) to derive further outputs
-    before the staging folder is removed.
+    """Merge a micro-batch into the keyed table ``store``, keeping the latest row per key.
+
+    ``partition`` assigns every row to a partition (rows of one key must share it).
+    Only the partitions the batch touches are read, merged and rewritten.  ``then``
+    receives their merged rows (with column ``part``) and their names, to write
+    further tables before all are switched at once.
     """
-    spark = batch.sparkSession
     incoming = batch.withColumn("part", partition)
     # Distinct partition values of one micro-batch: bounded by the partition count.
-    touched = [r.part for r in incoming.select("part").distinct().collect()]
+    touched = [r[0] for r in incoming.select(F.col("part").cast("string")).distinct().collect()]
     if not touched:
         return
-    keys = [key] if isinstance(key, str) else list(key)
-    if table_exists(spark, store):
-        current = spark.read.parquet(store).where(F.col("part").isin(touched)).select(*incoming.columns)
-        combined = current.unionByName(incoming)
-    else:
-        combined = incoming
-    merged = latest_per_key(combined, keys, order)
-    target = f"{staging}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(target)
-    staged = spark.read.parquet(target)
-    overwrite_partitions(staged, store, ["part"])
+    current = state.read(store, touched)
+    combined = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
+    merged = state.write(store, latest_per_key(combined, [key] if isinstance(key, str) else list(key), order), touched)
     if then is not None:
-        then(staged)
-    remove_folder_written_by_batch(spark, target)
+        then(merged, touched)
+    state.switch()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import utc_day
 from ..plans.campaigns import CONTACT_COLUMNS
-from .common import landing_stream, merge_latest, overwrite_partitions, run_available, stream_home, table_exists
+from .common import StreamState, landing_stream, merge_latest, run_available, stream_home
 
 CONTACT_BUCKETS = 64
 
@@ -25,25 +25,26 @@ def response_counts(
     between counts because its bucket is recounted from its latest state.
     """
     home = stream_home(spark, "campaign_response", folder, pattern, f"buckets={buckets}")
-    store, counts, staging = f"{home}/contacts", f"{home}/bucket_counts", f"{home}/staging"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     bucket = F.pmod(F.xxhash64("contact_id"), F.lit(buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        def recount(latest: DataFrame) -> None:
+        state = StreamState(batch.sparkSession, home)
+
+        def recount(latest: DataFrame, touched: list[str]) -> None:
             partial = latest.groupBy("part", "campaign_id", utc_day("contacted_at").alias("day")).agg(
                 F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("accepted") == 1).alias("accepted")
             )
-            overwrite_partitions(partial, counts, ["part"])
+            state.write("counts", partial, touched)
 
-        merge_latest(batch.select(*CONTACT_COLUMNS), batch_id, store, staging, "contact_id", ["ingested_at"],
-                     bucket, recount)
+        merge_latest(batch.select(*CONTACT_COLUMNS), state, "contacts", "contact_id", ["ingested_at"], bucket, recount)
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    if not table_exists(spark, counts):
+    counts = StreamState(spark, home).read("counts")
+    if counts is None:
         return spark.createDataFrame([], "campaign_id int, day date, contacts bigint, accepted bigint")
-    return spark.read.parquet(counts).groupBy("campaign_id", "day").agg(
+    return counts.groupBy("campaign_id", "day").agg(
         F.sum("contacts").cast("long").alias("contacts"), F.sum("accepted").cast("long").alias("accepted")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.constants import LOAD_COLUMNS, SOURCE_COLUMNS
 from ..plans.customers import VERSION_ORDER
-from .common import landing_stream, merge_latest, run_available, stream_home, table_exists
+from .common import StreamState, landing_stream, merge_latest, run_available, stream_home
 
 MASTER_BUCKETS = 64
 
@@ -26,19 +26,20 @@ def load_deliveries(
 ) -> DataFrame:
     """Upsert every available delivery into the master; return the master."""
     home = stream_home(spark, "customer_master", folder, pattern, f"buckets={buckets}")
-    store, staging = f"{home}/master", f"{home}/staging"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     columns = SOURCE_COLUMNS + LOAD_COLUMNS
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("ID").isNotNull()).select(*columns)
-        merge_latest(rows, batch_id, store, staging, "ID", VERSION_ORDER, F.pmod(F.xxhash64("ID"), F.lit(buckets)))
+        state = StreamState(batch.sparkSession, home)
+        merge_latest(rows, state, "master", "ID", VERSION_ORDER, F.pmod(F.xxhash64("ID"), F.lit(buckets)))
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(upsert), f"{home}/checkpoint")
-    if not table_exists(spark, store):
+    master = StreamState(spark, home).read("master")
+    if master is None:
         return spark.createDataFrame([], schema).select(*columns)
-    return spark.read.parquet(store).select(*columns)
+    return master.select(*columns)
 
 
 def incremental_extract_load(spark: SparkSession, root: str) -> DataFrame:

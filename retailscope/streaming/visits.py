@@ -16,17 +16,10 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ..functions.columns import utc_day, utc_hour_start
 from ..plans.activity import sessions_from_views
-from .common import (
-    landing_stream,
-    merge_latest,
-    overwrite_partitions,
-    remove_folder_written_by_batch,
-    run_available,
-    stream_home,
-    table_exists,
-)
+from .common import StreamState, landing_stream, merge_latest, run_available, stream_home
 
 SESSION_BUCKETS = 64
+SESSION_COLUMNS = ["ID", "session_start", "session_end", "views", "pages", "campaign_id"]
 
 HOURLY_SCHEMA = StructType([
     StructField("window_start", TimestampType()),
@@ -39,74 +32,100 @@ HOURLY_SCHEMA = StructType([
 def hourly_counts(spark: SparkSession, folder: str, pattern: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Views, distinct customers and anonymous views per UTC hour, kept up to
     date as deliveries arrive; late views re-count their day."""
-    home = stream_home(spark, "hourly_visit_counts", folder, pattern, "views-by-day;hourly-table")
-    store, counts, staging = f"{home}/views", f"{home}/hourly_counts", f"{home}/staging"
+    home = stream_home(spark, "hourly_visit_counts", folder, pattern, "views-by-day")
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        def recount(days: DataFrame) -> None:
-            session = days.sparkSession
+        state = StreamState(batch.sparkSession, home)
+
+        def recount(days: DataFrame, touched: list[str]) -> None:
             hourly = days.groupBy(utc_hour_start("visited_at").alias("window_start")).agg(
                 F.count(F.lit(1)).alias("views"),
                 F.count_distinct("ID").alias("customers"),
                 F.count_if(F.col("ID").isNull()).alias("anonymous_views"),
             )
-            if table_exists(session, counts):
-                touched_days = days.select(F.col("part").alias("_day")).distinct()
-                kept = session.read.parquet(counts).join(
-                    touched_days, utc_day("window_start") == F.col("_day"), "left_anti"
-                )
-                hourly = kept.unionByName(hourly)
-            # The table has one row per hour whatever the data volume, so it is
-            # replaced whole: staged first, since Spark cannot overwrite a path
-            # it is reading.
-            target = f"{staging}/counts-{batch_id}"
-            hourly.write.mode("overwrite").parquet(target)
-            session.read.parquet(target).coalesce(1).write.mode("overwrite").parquet(counts)
-            remove_folder_written_by_batch(session, target)
+            # One row per hour whatever the data volume: the table is one partition.
+            known = state.read("counts")
+            if known is not None:
+                others = known.where(~utc_day("window_start").cast("string").isin(touched))
+                hourly = others.select(*HOURLY_SCHEMA.names).unionByName(hourly)
+            state.write("counts", hourly.withColumn("part", F.lit("all")), ["all"])
 
         views = batch.select("visit_id", "ID", "visited_at", "ingested_at")
-        merge_latest(views, batch_id, store, staging, "visit_id", ["ingested_at"], utc_day("visited_at"), recount)
+        merge_latest(views, state, "views", "visit_id", ["ingested_at"], utc_day("visited_at"), recount)
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    if not table_exists(spark, counts):
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return spark.read.parquet(counts).select(*HOURLY_SCHEMA.names)
+    counts = StreamState(spark, home).read("counts")
+    return spark.createDataFrame([], HOURLY_SCHEMA) if counts is None else counts.select(*HOURLY_SCHEMA.names)
 
 
 def hourly_visit_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     return hourly_counts(spark, root, "site_visits.parquet")
 
 
+def _sessions_home(spark: SparkSession, folder: str, pattern: str, buckets: int) -> str:
+    return stream_home(spark, "visit_sessions", folder, pattern, f"buckets={buckets}")
+
+
 def sessions_incremental(
     spark: SparkSession, folder: str, pattern: str, max_files_per_batch: int | None = None,
-    buckets: int = SESSION_BUCKETS,
+    buckets: int = SESSION_BUCKETS, gap_minutes: int = 30,
 ) -> DataFrame:
     """Sessions of logged-in views, rebuilt for the customer buckets each delivery
-    touches, so late views land in the right session."""
-    home = stream_home(spark, "visit_sessions", folder, pattern, f"buckets={buckets}")
-    store, table, staging = f"{home}/views", f"{home}/sessions", f"{home}/staging"
+    touches, so late views land in the right session.
+
+    Sessions are also emitted as they close, once the delivery has views later than
+    their end by more than the gap; ``closed_sessions`` reads them.
+    """
+    home = _sessions_home(spark, folder, pattern, buckets)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     bucket = F.pmod(F.xxhash64("ID"), F.lit(buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        state = StreamState(batch.sparkSession, home)
         views = batch.where(F.col("ID").isNotNull()).select(
             "ID", "visit_id", "visited_at", "page", "campaign_id", "ingested_at"
         )
-        def rebuild(touched: DataFrame) -> None:
-            rebuilt = sessions_from_views(touched.select("ID", "visit_id", "visited_at", "page", "campaign_id"))
-            overwrite_partitions(rebuilt.withColumn("part", bucket), table, ["part"])
 
-        merge_latest(views, batch_id, store, staging, "visit_id", ["ingested_at"], bucket, rebuild)
+        def rebuild(latest: DataFrame, touched: list[str]) -> None:
+            rebuilt = sessions_from_views(latest.select("ID", "visit_id", "visited_at", "page", "campaign_id"), gap_minutes)
+            before = state.read("sessions", touched)
+            newest = views.agg(F.max(F.unix_micros("visited_at"))).first()[0]
+            rebuilt = rebuilt.withColumn("closed", F.unix_micros("session_end") < newest - gap_minutes * 60_000_000)
+            if before is not None:
+                # Once closed, a session stays closed: the newest view seen never gets older.
+                was = before.where("closed").select("ID", "session_start", "session_end", F.lit(True).alias("_was"))
+                rebuilt = rebuilt.join(was, ["ID", "session_start", "session_end"], "left")
+                rebuilt = rebuilt.withColumn("closed", F.col("closed") | F.col("_was").isNotNull()).drop("_was")
+            after = state.write("sessions", rebuilt.withColumn("part", bucket), touched)
+            events = after.where("closed").select(*SESSION_COLUMNS, F.lit("closed").alias("event"))
+            if before is not None:
+                held = before.where("closed").select(*SESSION_COLUMNS)
+                fresh, gone = events.drop("event").exceptAll(held), held.exceptAll(events.drop("event"))
+                events = fresh.withColumn("event", F.lit("closed")).union(gone.withColumn("event", F.lit("withdrawn")))
+            # Named by delivery, so a replayed delivery replaces its own events.
+            state.write("closed", events.withColumn("part", F.lit(batch_id)), [str(batch_id)])
+
+        merge_latest(views, state, "views", "visit_id", ["ingested_at"], bucket, rebuild)
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    columns = ["ID", "session_start", "session_end", "views", "pages", "campaign_id"]
-    if not table_exists(spark, table):
+    table = StreamState(spark, home).read("sessions")
+    if table is None:
         return sessions_from_views(spark.read.schema(schema).parquet(folder).limit(0).select(
-            "ID", "visit_id", "visited_at", "page", "campaign_id")).select(*columns)
-    return spark.read.parquet(table).select(*columns)
+            "ID", "visit_id", "visited_at", "page", "campaign_id")).select(*SESSION_COLUMNS)
+    return table.select(*SESSION_COLUMNS)
+
+
+def closed_sessions(spark: SparkSession, folder: str, pattern: str, buckets: int = SESSION_BUCKETS) -> DataFrame | None:
+    """Sessions in the order they closed: session columns, ``event`` and ``delivery``.
+
+    ``event`` is ``closed``, or ``withdrawn`` for a session that a late view changed;
+    its new form follows as another ``closed`` row.
+    """
+    events = StreamState(spark, _sessions_home(spark, folder, pattern, buckets)).read("closed")
+    return None if events is None else events.withColumnRenamed("part", "delivery")
 
 
 def visit_session_stream(spark: SparkSession, root: str) -> DataFrame:

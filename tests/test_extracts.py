@@ -7,6 +7,8 @@ import io
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from retailscope.functions.constants import (
     BIGINT_SOURCE_COLUMNS,
@@ -201,3 +203,16 @@ def test_apply_schema_binds_by_name(spark):
     df = spark.createDataFrame([("7", "x", "1.5")], "b string, a string, c string")
     out = apply_schema(df, {"a": ("name", "string"), "b": ("id", "bigint"), "c": ("value", "double")})
     assert out.columns == ["name", "id", "value"] and tuple(out.first()) == ("x", 7, 1.5)
+
+
+def test_load_fails_when_stored_rows_are_missing(spark):
+    lines = spark.createDataFrame([("a.csv", 1), ("a.csv", 2), ("a.csv", 3)], "source_file string, line_no int")
+    header, rows, none = lines.where("line_no = 1"), lines.where("line_no > 1"), lines.limit(0)
+    extract_csv.check_stored(header, rows, none, lines)
+    with pytest.raises(ValueError, match="a.csv by -1"):
+        extract_csv.check_stored(header, rows.where("line_no = 2"), none, lines)
+
+
+def test_one_carriage_return_is_removed(spark):
+    df = spark.createDataFrame([("a\r\r", 2)], "line string, line_no int")
+    assert df.select(extract_csv.clean_line(F.col("line"), F.col("line_no"))).first()[0] == "a\r"

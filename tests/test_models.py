@@ -4,6 +4,7 @@ ranking and calibration for propensity, and held-out error for imputation."""
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from retailscope.plans import models
@@ -70,3 +71,16 @@ def test_imputation_fills_every_missing_income(spark):
     assert out.where(F.col("income_filled").isNull()).count() == 0
     missing = typed_frame(spark, root).where(F.col("Renda_familiar").isNull()).count()
     assert out.where("income_imputed").count() == missing
+
+
+def test_kmeans_fills_every_segment_or_fails(spark):
+    points = spark.createDataFrame([(i, float(i % 5)) for i in range(40)], "ID long, x double")
+    found = models.kmeans_segments(points, {"x": "x"}, k=5)
+    assert found.select("segment").distinct().count() == 5
+    with pytest.raises(ValueError):
+        models.kmeans_segments(points, {"x": "x"}, k=6)
+
+
+def test_imputation_takes_any_number_of_statuses(spark):
+    typed = typed_frame(spark, data_path("sf0.001")).withColumn("Status_civil", F.concat(F.lit("status "), F.pmod("ID", F.lit(100))))
+    assert models.impute_income(typed).where("income_filled is null").count() == 0

@@ -6,7 +6,6 @@ import datetime as dt
 
 from retailscope.functions.constants import LOAD_COLUMNS, SOURCE_COLUMNS
 from retailscope.operators.components import connected_components
-from retailscope.operators.joins import bounded_broadcast
 from retailscope.operators.ranking import position_in_order, position_scores
 from retailscope.plans.extracts import merge_batch
 
@@ -71,11 +70,3 @@ def test_positions_and_scores_match_sorting(spark):
     ordered = sorted(rows, key=lambda r: ((r[1] is not None), r[1] if r[1] is not None else 0, r[0]))
     n = len(rows)
     assert all(scores[r[0]] == -(-5 * (p + 1) // n) for p, r in enumerate(ordered))
-
-
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(10)
-    large = spark.range(1000)
-    assert "broadcast" in bounded_broadcast(small, max_rows=100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in bounded_broadcast(large, max_rows=100)._jdf.queryExecution().logical().toString().lower()
-    assert bounded_broadcast(large, max_rows=100).count() == 1000

@@ -14,6 +14,7 @@ ROWS = [
     (1, "Graduacao", None, "1º trimestre 2012", dt.date(2012, 3, 4), 1.5),
     (2, "", "  spaced  ", "Viúva", None, float("nan")),
     (3, 'quote " and, comma', "Outros", None, dt.date(2014, 12, 31), None),
+    (4, "two\nlines", "\\N", "\\\\N", None, 2.0),
 ]
 SCHEMA = "ID bigint, Educacao string, EstadoCivil string, PeriodoCadastro string, Data_cadastro date, RendaFamiliar double"
 

@@ -8,14 +8,17 @@ with the same query computed in one batch by DuckDB.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from retailscope.plans import reference_sql as sql
 from retailscope.streaming import contacts, extracts, purchases, visits
+from retailscope.streaming.common import StreamState
 
 from .conftest import data_path, duck, duck_rows, normalise, spark_rows
 
@@ -68,3 +71,45 @@ def test_stream_resumes_to_the_batch_answer(spark, landing, table, job, oracle):
     assert partial <= len(want)
     assert normalise(resumed) == normalise(want)
     assert normalise(again) == normalise(want)
+
+
+@pytest.mark.parametrize("job,table,oracle", [
+    (visits.hourly_counts, "counts", sql.HOURLY_VISIT_COUNTS_SQL),
+    (visits.sessions_incremental, "closed", sql.VISIT_SESSIONS_SQL),
+], ids=["hourly_counts", "sessions"])
+def test_a_stop_while_writing_loses_nothing(spark, landing, monkeypatch, job, table, oracle):
+    rest = deliveries("site_visits", landing, first=3)
+    folder, pattern = os.path.join(landing, "landing"), "site_visits-*.parquet"
+    job(spark, folder, pattern)
+    for name in rest:
+        os.rename(os.path.join(landing, "pending", name), os.path.join(folder, name))
+    write = StreamState.write
+
+    def stops(self, name, rows, parts):
+        out = write(self, name, rows, parts)
+        if name == table:
+            raise OSError("stopped for the test")
+        return out
+
+    with monkeypatch.context() as patched:
+        patched.setattr(StreamState, "write", stops)
+        with pytest.raises(Exception, match="stopped for the test"):
+            job(spark, folder, pattern)
+    assert normalise(spark_rows(job(spark, folder, pattern))) == normalise(duck_rows(duck(data_path("sf0.01")), oracle))
+
+
+def test_closed_sessions_follow_late_views(spark, landing):
+    def deliver(name, rows):
+        day = dt.datetime(2014, 5, 1, tzinfo=dt.timezone.utc)
+        times = [day + dt.timedelta(minutes=m) for _, _, m in rows]
+        columns = {"visit_id": [r[0] for r in rows], "ID": [r[1] for r in rows], "visited_at": times, "ingested_at": times,
+                   "page": ["/"] * len(rows), "campaign_id": pa.nulls(len(rows), pa.int32())}
+        pq.write_table(pa.table(columns), os.path.join(folder, f"site_visits-{name}.parquet"))
+
+    folder, pattern = os.path.join(landing, "landing"), "site_visits-*.parquet"
+    deliver(1, [(1, 5, 0), (2, 5, 10), (3, 5, 300)])
+    assert visits.sessions_incremental(spark, folder, pattern).count() == 2
+    deliver(2, [(4, 5, 20), (5, 5, 310)])  # the first view arrives late and prolongs a closed session
+    visits.sessions_incremental(spark, folder, pattern)
+    events = [(r.event, r.views) for r in visits.closed_sessions(spark, folder, pattern).orderBy("delivery", "views").collect()]
+    assert events == [("closed", 2), ("withdrawn", 2), ("closed", 3)]
