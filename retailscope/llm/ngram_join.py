@@ -186,7 +186,7 @@ def _possible(a: str, b: str, percent: int) -> str:
 
 def _near(a: str, b: str, percent: int) -> str:
     """SQL condition: the parity bits of sets ``a`` and ``b`` allow them to be similar."""
-    apart = " + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(_PARITY_WORDS))
+    apart = " + ".join(f"bit_count({a}.p{i} ^ {b}.p{i})" for i in range(_PARITY_WORDS))
     return f"{100 + percent} * ({apart}) <= {100 - percent} * ({a}.n + {b}.n)"
 
 
@@ -218,7 +218,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     survey = run_table(docs.mapInArrow(_survey(size), "doc_id long, n_shingles long, set_id long, parity array<long>, slice int, counts binary"), "token-survey")
     sets = survey.where("slice is null").select("doc_id", "n_shingles", "set_id")
-    outlines = survey.where("n_shingles > 0").groupBy("set_id").agg(F.first(F.struct(F.col("n_shingles").alias("n"), "parity")).alias("outline"))
+    # Plain columns: the join condition over them stays small enough to be compiled.
+    bits = [f"p{i}" for i in range(_PARITY_WORDS)]
+    outlines = survey.where("n_shingles > 0").groupBy("set_id").agg(F.max("n_shingles").alias("n"), *(F.max(F.get("parity", F.lit(i))).alias(x) for i, x in enumerate(bits)))
     slices = survey.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary")
     counts = np.concatenate([np.frombuffer(bytes(x.counts), np.uint32) for x in slices.orderBy("slice").collect()] or [np.zeros(COUNTERS, np.uint32)])
     frequent = int(8 * counts.mean()) + 64
@@ -230,18 +232,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     hubs = index.where("set_id != hub.set_id").where(_possible("own", "hub", percent))
     hubs = hubs.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
-    hubs = hubs.join(outlines.toDF("a", "left"), "a").join(outlines.toDF("b", "right"), "b").where(_near("left", "right", percent))
+    hubs = hubs.join(outlines.alias("x"), F.expr("a = x.set_id")).join(outlines.alias("y"), F.expr("b = y.set_id")).where(_near("x", "y", percent))
     links = run_table(_verified(hubs.select("a", "b"), docs, sets, size, percent), "hub-links")
     joined = star_components(links, "a", "b").withColumnRenamed("node", "set_id")
 
     split = index.select("key", "own", "set_id").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     ends = split.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     split = split.join(ends, "key", "left_semi").select("key", "set_id", "own", "component").distinct()
-    own = F.struct("set_id", "own.n", "own.place", "outline.parity").alias("own")
-    split = run_table(split.join(outlines, "set_id").select("key", own, "component"), "split-tokens")
-    x, y = split.alias("x"), split.select("key", F.col("own").alias("other"), F.col("component").alias("across")).alias("y")
-    rest = x.join(y, F.expr("x.key = y.key and own.set_id < other.set_id and component != across and " + _possible("own", "other", percent) + " and " + _near("own", "other", percent)))
-    more = _verified(rest.select(F.col("own.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct(), docs, sets, size, percent)
+    split = split.select("key", "set_id", "component", "own.place").join(outlines, "set_id")
+    split = run_table(split, "split-tokens")
+    possible = f"x.key = y.key and x.set_id < y.set_id and x.component != y.component and {_possible('x', 'y', percent)} and {_near('x', 'y', percent)}"
+    rest = split.alias("x").join(split.alias("y"), F.expr(possible)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    more = _verified(rest, docs, sets, size, percent)
 
     # Documents join through the smallest document of their set, and sets through their links.
     first = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
