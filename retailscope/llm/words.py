@@ -26,7 +26,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 #: Text bytes handled at once; numpy needs about fifty times as much while it works.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def _powers(base: int, n: int) -> np.ndarray:
