@@ -30,21 +30,6 @@ _MATCH = "doc_id long, start int, stop int, other_id long"
 _NEIGHBOURS = 4
 
 
-def _thinned(at: np.ndarray, grams: np.ndarray, side: int) -> np.ndarray:
-    """Positions without most of those inside text that repeats a few words over and over.
-
-    There every position is a minimiser with the same n-gram.  The first and last
-    of such a run stay, and between them enough for their surroundings to overlap.
-    """
-    if len(at) < 3:
-        return at
-    goes_on = (grams[1:] == grams[:-1]) & (np.diff(at) <= 4)
-    start = np.maximum.accumulate(np.where(np.concatenate([[True], ~goes_on]), np.arange(len(at)), 0))
-    part = (at - at[start]) // side
-    inside = np.concatenate([[False], goes_on]) & np.concatenate([goes_on, [False]])
-    return at[~inside | np.concatenate([[True], part[1:] != part[:-1]])]
-
-
 def _suffixes(length: int):
     """The suffixes at minimisers; surrounding words are two-byte hashes, 0 beyond the text."""
     side = length - _GRAM
@@ -60,7 +45,6 @@ def _suffixes(length: int):
             smallest = np.zeros(len(hashes) + side, np.uint64)
             smallest[side:][windows] = sliding(np.minimum, grams, side + 1)[windows]
             at = np.flatnonzero(sliding(np.maximum, smallest, side + 1)[: len(grams)] == grams)
-            at = _thinned(at, grams[at], side)
             short = ((hashes >> np.uint64(32)) % np.uint64(65535) + np.uint64(1)).astype(">u2")
             first = words.first
             low, high = first[words.text[at]], first[words.text[at] + 1]
