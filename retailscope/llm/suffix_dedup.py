@@ -5,7 +5,12 @@ smallest hash among those of some window as long as the shortest passage to find
 Equal passages pick equal minimisers, so each repeated passage has suffixes that
 begin with one n-gram.  Spark sorts the suffixes by that n-gram and by the words
 after it; equal passages become neighbours.  Neighbours are compared, and their
-matches extended left and right over the words around the minimiser.
+matches extended left and right over the words around the minimiser.  A passage
+that ends soon after its minimiser has its copies close by in the order of the words
+before it, so suffixes are compared in both orders.
+
+Text that repeats a few words has one minimiser at every repetition.  Those with the
+same words around them match the same suffixes, so each such run is one row.
 
 A suffix carries as many words to each side as a passage can need to reach the
 wanted length.  Longer passages are covered by the matches of several minimisers,
@@ -24,9 +29,9 @@ from pyspark.sql import functions as F
 from retailscope.llm.words import chunks, run_hashes, sliding, split_words
 
 _GRAM = 8
-_SORTED = "anchor long, doc_id long, at int, before binary, after binary"
+_SORTED = "anchor long, doc_id long, at int, until int, before binary, after binary"
 _MATCH = "doc_id long, start int, stop int, other_id long"
-#: Neighbours on each side that a suffix is compared with.
+#: Neighbours on each side that a suffix is compared with, besides the nearest of another document.
 _NEIGHBOURS = 4
 
 
@@ -51,9 +56,17 @@ def _suffixes(length: int):
             around = np.arange(side)
             before, after = at[:, None] - 1 - around, at[:, None] + _GRAM + around
             columns = [np.where((x >= low[:, None]) & (x < high[:, None]), short[np.clip(x, 0, len(short) - 1)], 0).astype(">u2") for x in (before, after)]
-            packed = [pa.Array.from_buffers(pa.binary(2 * side), len(at), [None, pa.py_buffer(x.tobytes())]).cast(pa.binary()) for x in columns]
+            # Matches of a run's suffixes overlap, so the first and the last place tell all.
+            again = (grams[at][1:] == grams[at][:-1]) & (low[1:] == low[:-1]) & (np.diff(at) <= length)
+            for x in columns:
+                again[again] = (x[1:][again] == x[:-1][again]).all(axis=1)
+            opens = np.flatnonzero(np.append(True, ~again))
+            until = (at - low)[np.append(opens[1:], len(at)) - 1]
+            at, low = at[opens], low[opens]
+            packed = [pa.Array.from_buffers(pa.binary(2 * side), len(at), [None, pa.py_buffer(x[opens].tobytes())]).cast(pa.binary()) for x in columns]
             ids = batch.column("doc_id").take(pa.array(words.text[at]))
-            yield pa.RecordBatch.from_arrays([pa.array(grams[at].astype(np.int64)), ids, pa.array((at - low).astype(np.int32)), *packed], ["anchor", "doc_id", "at", "before", "after"])
+            places = [pa.array(x.astype(np.int32)) for x in (at - low, until)]
+            yield pa.RecordBatch.from_arrays([pa.array(grams[at].astype(np.int64)), ids, *places, *packed], ["anchor", "doc_id", "at", "until", "before", "after"])
 
     return run
 
@@ -63,26 +76,37 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.cumprod((a == b) & (a != 0), axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64)
 
 
+def _pairs(anchor: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted rows to compare: close neighbours, and the nearest ones of another document."""
+    ends = np.flatnonzero((anchor[1:] != anchor[:-1]) | (ids[1:] != ids[:-1]))
+    block = np.searchsorted(ends, np.arange(len(ids)))
+    inner, later = np.flatnonzero(block > 0), np.flatnonzero(block < len(ends))
+    steps = [np.arange(max(0, len(ids) - step)) for step in range(1, _NEIGHBOURS + 1)]
+    a = np.concatenate([*steps, ends[block[inner] - 1], later])
+    b = np.concatenate([*(x + step for step, x in enumerate(steps, 1)), inner, ends[block[later]] + 1])
+    good = (anchor[a] == anchor[b]) & (ids[a] != ids[b])
+    return a[good], b[good]
+
+
 def _compare(length: int):
     side = length - _GRAM
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
+            if not len(batch):
+                continue
             table = pa.Table.from_batches([batch]) if last is None else pa.concat_tables([last, pa.Table.from_batches([batch])])
-            last = table.slice(max(0, len(table) - _NEIGHBOURS))
-            anchor, ids, at = (table.column(x).to_numpy() for x in ("anchor", "doc_id", "at"))
+            anchor, ids, at, until = (table.column(x).to_numpy() for x in ("anchor", "doc_id", "at", "until"))
+            # The next batch may continue the last document's rows under this anchor.
+            other = np.flatnonzero((anchor != anchor[-1]) | (ids != ids[-1]))
+            last = table.slice(max(0, min(len(table) - _NEIGHBOURS, other[-1] if len(other) else 0)))
             before, after = (np.frombuffer(b"".join(table.column(x).to_pylist()), ">u2").reshape(-1, side) for x in ("before", "after"))
-            found = []
-            for step in range(1, _NEIGHBOURS + 1):
-                a = np.flatnonzero((anchor[step:] == anchor[:-step]) & (ids[step:] != ids[:-step]))
-                b = a + step
-                left, right = _common(before[a], before[b]), _common(after[a], after[b])
-                for x, y in ((a, b), (b, a)):
-                    good = left + _GRAM + right >= length
-                    start = at[x] - left
-                    found.append(np.stack([ids[x], start, start + left + _GRAM + right, ids[y]])[:, good])
-            rows = np.concatenate(found, axis=1)
+            a, b = _pairs(anchor, ids)
+            left, right = _common(before[a], before[b]), _common(after[a], after[b])
+            good = left + _GRAM + right >= length
+            a, b, left, right = a[good], b[good], left[good], right[good]
+            rows = np.concatenate([np.stack([ids[x], at[x] - left, until[x] + _GRAM + right, ids[y]]) for x, y in ((a, b), (b, a))], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1].astype(np.int32)), pa.array(rows[2].astype(np.int32)), pa.array(rows[3])], ["doc_id", "start", "stop", "other_id"])
 
     return run
@@ -98,8 +122,10 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     one document and don't match each other; null ids are left out.
     """
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    suffixes = docs.mapInArrow(_suffixes(length), _SORTED).repartition("anchor").sortWithinPartitions("anchor", "after", "before", "doc_id", "at")
-    matches = suffixes.mapInArrow(_compare(length), _MATCH).groupBy("doc_id", "start", "stop").agg(F.min("other_id").alias("other_id"))
+    suffixes, compare = docs.mapInArrow(_suffixes(length), _SORTED).repartition("anchor"), _compare(length)
+    by_after = suffixes.sortWithinPartitions("anchor", "after", "before", "doc_id", "at").mapInArrow(compare, _MATCH)
+    by_before = suffixes.sortWithinPartitions("anchor", "before", "after", "doc_id", "at").mapInArrow(compare, _MATCH)
+    matches = by_after.union(by_before).groupBy("doc_id", "start", "stop").agg(F.min("other_id").alias("other_id"))
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opened = matches.withColumn("opens", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))

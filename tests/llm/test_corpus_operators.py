@@ -92,9 +92,10 @@ def test_repeated_phrases_match_brute_force(docs, empty):
     assert repeated_phrases.remove_repeated_phrases(empty).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, empty):
+def _passage_words(texts):
+    """For each text, the words inside 50-word windows that another text has too."""
     holders, want = defaultdict(set), defaultdict(set)
-    words = [WORDS.findall(t or "") for t in TEXTS]
+    words = [WORDS.findall(t or "") for t in texts]
     for i, w in enumerate(words):
         for j in range(len(w) - 49):
             holders[tuple(w[j : j + 50])].add(i)
@@ -102,13 +103,31 @@ def test_repeated_passages_match_brute_force(docs, empty):
         for j in range(len(w) - 49):
             if len(holders[tuple(w[j : j + 50])]) > 1:
                 want[i].update(range(j, j + 50))
+    return want
+
+
+def _found_words(docs):
     found = defaultdict(set)
     for r in suffix_dedup.repeated_passages(docs).collect():
         found[r.doc_id].update(range(r.start, r.stop))
-    assert found == want
+    return found
+
+
+def test_repeated_passages_match_brute_force(docs, empty):
+    assert _found_words(docs) == _passage_words(TEXTS)
     assert suffix_dedup.repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_among_many_partial_copies(spark):
+    passage, common = _prose(55), _prose(45)
+    texts = ["\n".join([passage + " " + _prose(5) for _ in range(12)]), _prose(9) + " " + passage, "a b c " * 90 + "d", "a b c " * 70 + "e", "a b " * 300]
+    texts += [_prose(50) + " " + common + " " + _prose(50) for _ in range(40)]
+    texts += [before + " " + common + " " + _prose(50) for before in [_prose(20)] * 2]
+    texts += [_prose(50) + " " + common + " " + after for after in [_prose(20)] * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert _found_words(docs) == _passage_words(texts)
+
+
 def test_contamination_finds_short_and_long_items(spark, docs, empty):
     item = " ".join(TEXTS[6].split(" ")[30:50])
     items = [(1, item), (2, "one"), (3, None), (4, "..."), (1, item), (5, "one two three"), (6, _prose(20))]
