@@ -12,9 +12,11 @@ never compares all pairs:
    by one token per class, so that two similar sets which share no rare token
    must share two frequent ones of some class.
 3. Sets under one key are compared with the smallest of them, and the links
-   found are contracted to components.  Only keys that still join different
-   components are compared in full.  A large family of copies therefore costs
-   about one comparison per member.
+   found are contracted to components.  Keys that still join different components
+   then draw one of their sets each, and the others are compared with that one;
+   families whose members resemble only some of the others grow together here.
+   Only keys that join different components even then are compared in full.  A
+   large family of copies therefore costs about one comparison per member.
 4. Candidates that differ in too many of 1,024 parity bits are dropped: every
    such bit stands for a token that only one of the two sets has.
 5. Every other candidate is verified on the whole sets.
@@ -204,6 +206,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, per
     return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
+def _undecided(index: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows (key, set_id, ...) under keys that join different components, with their component."""
+    joined = star_components(links, "a", "b").withColumnRenamed("node", "set_id")
+    rows = index.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    ends = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return rows.join(ends, "key", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document, one component per family of near copies.
 
@@ -234,13 +244,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = hubs.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
     hubs = hubs.join(outlines.alias("x"), F.expr("a = x.set_id")).join(outlines.alias("y"), F.expr("b = y.set_id")).where(_near("x", "y", percent))
     links = run_table(_verified(hubs.select("a", "b"), docs, sets, size, percent), "hub-links")
-    joined = star_components(links, "a", "b").withColumnRenamed("node", "set_id")
 
-    split = index.select("key", "own", "set_id").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    ends = split.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    split = split.join(ends, "key", "left_semi").select("key", "set_id", "own", "component").distinct()
-    split = split.select("key", "set_id", "component", "own.place").join(outlines, "set_id")
+    split = _undecided(index.select("key", "set_id", "own.place"), links).distinct().join(outlines, "set_id")
     split = run_table(split, "split-tokens")
+    draw = F.max(F.struct(F.xxhash64("key", "set_id").alias("drawn"), "set_id", "n", "place", "component", *bits)).over(one_key)
+    drawn = split.alias("x").withColumn("y", draw).where("x.component != y.component").where(_possible("x", "y", percent)).where(_near("x", "y", percent))
+    drawn = drawn.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    links = run_table(links.union(_verified(drawn, docs, sets, size, percent)), "drawn-links")
+
+    split = run_table(_undecided(split.drop("component"), links), "rest-tokens")
     possible = f"x.key = y.key and x.set_id < y.set_id and x.component != y.component and {_possible('x', 'y', percent)} and {_near('x', 'y', percent)}"
     rest = split.alias("x").join(split.alias("y"), F.expr(possible)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
     more = _verified(rest, docs, sets, size, percent)
