@@ -18,17 +18,17 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     """One row per key: the row with the greatest ``order`` tuple.
 
     Rows with a NULL key are left out.  When whole rows tie on ``order``, the
-    greatest row by all its columns wins, so the result is deterministic.
+    greatest row by all its columns wins, so the result is deterministic.  Each row
+    crosses the shuffle once, its ``order`` columns first.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
     rest = [c for c in cols if c not in keys]
-    rest_sql = ", ".join(quote(c) for c in rest)
-    order_sql = ", ".join(quote(c) for c in order)
+    ranked = [*order, *(c for c in rest if c not in order)]
     picked = (
         df.where(F.expr(" AND ".join(f"{quote(k)} IS NOT NULL" for k in keys)))
         .groupBy(*keys)
-        .agg(F.expr(f"max_by(struct({rest_sql}), struct({order_sql}, {rest_sql}))").alias("_row"))
+        .agg(F.max(F.struct(*[F.col(quote(c)) for c in ranked])).alias("_row"))
     )
     return picked.selectExpr(*[quote(c) if c in keys else f"_row.{quote(c)} AS {quote(c)}" for c in cols])
 

@@ -9,20 +9,23 @@ partial-aggregated, so the very active account costs one partial row per task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import normalised_label, utc_day, utc_month
+from ..functions.columns import MICROS_PER_DAY, normalised_label, utc_day, utc_month
 from ..operators.sessions import assign_sessions
 from ..sources.tables import read_table
 from ..storage import run_table
-from .campaigns import campaign_acceptance_flags
+from .campaigns import campaign_acceptance_flags, campaign_contact_latest
 from .customers import curated_frame
 
 DEFAULT_ROLLUP_AS_OF = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_VISITS_AS_OF = dt.datetime(2014, 7, 1, tzinfo=dt.timezone.utc)
 VISIT_WINDOW_DAYS = 30
+ATTRIBUTION_DAYS = 30
 TOP_PAGES_PER_MONTH = 20
 
 AMOUNT_COLUMNS = {
@@ -102,6 +105,90 @@ def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
     return churn_risk(read_table(spark, root, "purchases")).where("at_risk").drop("at_risk")
 
 
+def _basket_amount() -> Column:
+    """Spend of one basket over all categories; returns count as negative, NULLs as nothing."""
+    return reduce(add, [F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")) for c in AMOUNT_COLUMNS])
+
+
+def retention_cohorts(purchases: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: buyers, share of the cohort, spend.
+
+    Baskets shrink to one row per customer and month before anything is compared,
+    so a heavy buyer costs as many rows as there are months.  Baskets without an
+    ID or a time are left out.
+    """
+    baskets = unique_purchases(purchases).where("ID IS NOT NULL AND purchased_at IS NOT NULL")
+    months = baskets.groupBy("ID", utc_month("purchased_at").alias("month")).agg(F.sum(_basket_amount()).alias("spend"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = (
+        months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("ID")))
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("spend").alias("spend"))
+    )
+    # Everyone in a cohort buys in its first month.
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_customers", everyone).select(
+        "cohort_month", "months_since", "customers", "cohort_customers",
+        (F.col("customers") / F.col("cohort_customers")).alias("retention"), "spend",
+    )
+
+
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return retention_cohorts(read_table(spark, root, "purchases"))
+
+
+def purchase_attribution(
+    purchases: DataFrame, contacts: DataFrame, visits: DataFrame, campaigns: DataFrame, days: int = ATTRIBUTION_DAYS
+) -> DataFrame:
+    """Baskets, customers and spend per campaign that last reached the customer before a basket.
+
+    A touch is a contact or a visit that names a known campaign.  It counts up to
+    ``days`` days, inclusive; of touches at one time the greatest campaign wins.
+    Every campaign has a row, and the row without campaign holds all other baskets.
+
+    Events are ordered within a customer's day.  The last touch of earlier days
+    comes from a table of one row per customer and day, so a very active account
+    spreads over many tasks.
+    """
+    known = campaigns.select("campaign_id").where("campaign_id IS NOT NULL").distinct()
+    touches = contacts.select("ID", F.col("contacted_at").alias("at"), "campaign_id").unionByName(
+        visits.select("ID", F.col("visited_at").alias("at"), "campaign_id")
+    ).where("ID IS NOT NULL AND at IS NOT NULL").join(known, "campaign_id", "left_semi")
+    baskets = unique_purchases(purchases).where("ID IS NOT NULL")
+    events = touches.select("ID", "at", F.struct("at", "campaign_id").alias("touch"), F.lit(None).cast("long").alias("spend"))
+    events = events.unionByName(
+        baskets.select("ID", F.col("purchased_at").alias("at"), F.lit(None).cast(events.schema["touch"].dataType).alias("touch"), _basket_amount().alias("spend"))
+    ).withColumn("day", utc_day("at"))
+
+    earlier = Window.partitionBy("ID").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("ID", "day").agg(F.max("touch").alias("touch")).withColumn(
+        "touch", F.last("touch", ignorenulls=True).over(earlier)
+    ).where("touch IS NOT NULL")
+    carried = carried.select("ID", "touch.at", "touch", F.lit(None).cast("long").alias("spend"), "day")
+
+    so_far = Window.partitionBy("ID", "day").orderBy("at", F.col("spend").isNotNull(), "touch").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    credited = events.unionByName(carried).withColumn("touch", F.last("touch", ignorenulls=True).over(so_far))
+    recent = F.unix_micros("at") - F.unix_micros("touch.at") <= days * MICROS_PER_DAY
+    credited = credited.where("spend IS NOT NULL").withColumn("campaign_id", F.when(recent, F.col("touch.campaign_id")))
+    per_customer = credited.groupBy("campaign_id", "ID").agg(F.count(F.lit(1)).alias("baskets"), F.sum("spend").alias("spend"))
+    found = per_customer.select("campaign_id", "baskets", F.lit(1).alias("customers"), "spend")
+    # Rows of zeros give every campaign, and the baskets of none, a row of their own.
+    nobody = known.unionByName(known.agg(F.max(F.lit(None).cast("int")).alias("campaign_id")))
+    zeros = nobody.selectExpr("campaign_id", "0L AS baskets", "0 AS customers", "0L AS spend")
+    return found.unionByName(zeros).groupBy("campaign_id").agg(
+        *[F.sum(c).alias(c) for c in ("baskets", "customers", "spend")]
+    )
+
+
+def campaign_purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return purchase_attribution(
+        read_table(spark, root, "purchases"), campaign_contact_latest(spark, root),
+        read_table(spark, root, "site_visits"), read_table(spark, root, "campaigns"),
+    )
+
+
 def daily_totals(purchases: DataFrame) -> DataFrame:
     """Per UTC day and normalised channel: baskets, customers and category spend."""
     baskets = unique_purchases(purchases)

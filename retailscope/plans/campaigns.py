@@ -80,13 +80,20 @@ def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_mismatches(snapshot: DataFrame, flags: DataFrame) -> DataFrame:
     """(ID, campaign code) pairs where the extract flag and the contact system
-    disagree: extract 1 but no accepted contact, or extract 0 and an accepted one."""
+    disagree: extract 1 but no accepted contact, or extract 0 and an accepted one.
+
+    Both sides have one row per ID when they join; the flags become rows after it."""
+    by_code = {code: F.max(F.when(F.col("campaign_code") == code, F.col("contact_flag"))) for code in CAMPAIGN_CODES}
+    contacted = flags.groupBy("ID").agg(*[flag.alias(f"contact_{code}") for code, flag in by_code.items()])
     pairs = F.array(*[
-        F.struct(F.lit(code).alias("campaign_code"), F.col(code).cast("int").alias("extract_flag"))
+        F.struct(
+            F.lit(code).alias("campaign_code"),
+            F.col(code).cast("int").alias("extract_flag"),
+            F.col(f"contact_{code}").alias("contact_flag"),
+        )
         for code in CAMPAIGN_CODES
     ])
-    extract = snapshot.select("ID", F.inline(pairs)).where(F.col("extract_flag").isNotNull())
-    joined = extract.join(flags.select("ID", "campaign_code", "contact_flag"), ["ID", "campaign_code"], "left")
+    joined = snapshot.select("ID", *CAMPAIGN_CODES).join(contacted, "ID", "left").select("ID", F.inline(pairs))
     contact = F.col("contact_flag")
     mismatch = ((F.col("extract_flag") == 1) & (contact.isNull() | (contact != 1))) | (
         (F.col("extract_flag") == 0) & (contact == 1)

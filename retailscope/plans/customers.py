@@ -7,6 +7,8 @@ shuffle is the one that picks each customer's latest version.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,14 @@ CURATED_COLUMNS = [
 ]
 
 
-def latest_snapshot(extracts: DataFrame) -> DataFrame:
+def latest_snapshot(extracts: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Current record per customer ID: its latest extracted version.
 
     Late-delivered files carry an older ``extracted_at`` and so never replace a
-    newer version.  Rows with a NULL ID are left out; IDs compare exactly.
+    newer version.  Rows with a NULL ID are left out; IDs compare exactly.  Reports
+    that need few source columns (``ID`` among them) name them, and no others are read.
     """
-    return latest_per_key(extracts.select(*SOURCE_COLUMNS, *LOAD_COLUMNS), "ID", VERSION_ORDER)
+    return latest_per_key(extracts.select(*columns, *LOAD_COLUMNS), "ID", VERSION_ORDER)
 
 
 def type_customers(snapshot: DataFrame) -> DataFrame:

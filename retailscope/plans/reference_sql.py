@@ -467,6 +467,43 @@ WHERE ID IS NOT NULL AND purchased_at < TIMESTAMPTZ '2015-01-01 00:00:00+00'
 GROUP BY ID
 """
 
+_AMOUNT = " + ".join(f"coalesce({c}, 0)" for c in ("amt_wines", "amt_fruits", "amt_meat", "amt_fish", "amt_sweets", "amt_gold"))
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH b AS (
+  SELECT ID, CAST(date_trunc('month', timezone('UTC', purchased_at)) AS DATE) AS month, {_AMOUNT} AS amount
+  FROM {_BASKETS} WHERE ID IS NOT NULL
+),
+c AS (SELECT ID, min(month) AS cohort_month FROM b GROUP BY ID),
+n AS (SELECT cohort_month, count(*) AS cohort_customers FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+  count(DISTINCT ID) AS customers, any_value(cohort_customers) AS cohort_customers,
+  count(DISTINCT ID) / any_value(cohort_customers) AS retention, CAST(sum(amount) AS BIGINT) AS spend
+FROM b JOIN c USING (ID) JOIN n USING (cohort_month)
+GROUP BY ALL
+"""
+
+CAMPAIGN_PURCHASE_ATTRIBUTION_SQL = _LATEST_CONTACTS + f"""
+, touches AS (
+  SELECT ID, touched_at, campaign_id FROM (
+    SELECT ID, contacted_at AS touched_at, campaign_id FROM latest
+    UNION ALL SELECT ID, visited_at, campaign_id FROM site_visits
+  ) WHERE campaign_id IN (SELECT campaign_id FROM campaigns)
+),
+credited AS (
+  SELECT b.purchase_id, any_value(b.ID) AS ID, any_value({_AMOUNT}) AS amount,
+    max(struct_pack(touched_at := t.touched_at, campaign_id := t.campaign_id)).campaign_id AS campaign_id
+  FROM {_BASKETS} b LEFT JOIN touches t
+    ON t.ID = b.ID AND t.touched_at <= b.purchased_at AND t.touched_at >= b.purchased_at - INTERVAL 720 HOUR
+  WHERE b.ID IS NOT NULL GROUP BY b.purchase_id
+)
+SELECT k.campaign_id, count(c.purchase_id) AS baskets, count(DISTINCT c.ID) AS customers,
+  CAST(coalesce(sum(c.amount), 0) AS BIGINT) AS spend
+FROM (SELECT campaign_id FROM campaigns UNION SELECT NULL) k
+LEFT JOIN credited c ON c.campaign_id IS NOT DISTINCT FROM k.campaign_id
+GROUP BY k.campaign_id
+"""
+
 DAILY_PURCHASE_TOTALS_SQL = f"""
 SELECT CAST(timezone('UTC', purchased_at) AS DATE) AS day, lower(trim(channel, ' \t\n\r')) AS channel,
   count(*) AS baskets, count(DISTINCT ID) AS customers,
@@ -645,6 +682,8 @@ ORACLES.update({
     "flag_consistency_check": FLAG_CONSISTENCY_CHECK_SQL,
     "customer_purchase_rollup": CUSTOMER_PURCHASE_ROLLUP_SQL,
     "daily_purchase_totals": DAILY_PURCHASE_TOTALS_SQL,
+    "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS_SQL,
+    "campaign_purchase_attribution": CAMPAIGN_PURCHASE_ATTRIBUTION_SQL,
     "visit_sessions": VISIT_SESSIONS_SQL,
     "monthly_web_visits": MONTHLY_WEB_VISITS_SQL,
     "visit_to_purchase_conversion": VISIT_TO_PURCHASE_CONVERSION_SQL,

@@ -10,18 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import nan_to_null
 from ..functions.constants import (
     CHANNEL_COLUMNS,
     KEPT_STATUSES,
+    MARITAL_STATUS_TRANSLATION,
     OTHER_STATUS,
     SOURCE_COLUMNS,
     SPEND_COLUMNS,
     TYPED_COLUMNS,
 )
 from ..operators import aggregate, profile, ranking
+from ..operators.columns import recoded
 from ..operators.filters import drop_incomplete, filter_missing
 from ..sources.tables import read_table
-from .customers import curated_frame, snapshot_frame, typed_frame, type_customers
+from .customers import curated_frame, latest_snapshot, snapshot_frame, typed_frame, type_customers
 
 
 # ---------------------------------------------------------------- data quality
@@ -50,8 +53,9 @@ def constant_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_income_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Percentage of customers lacking income per translated marital status."""
-    typed = typed_frame(spark, root)
-    return aggregate.missing_share(typed, "Status_civil", F.col("Renda_familiar").isNull())
+    snapshot = latest_snapshot(read_table(spark, root, "customer_extracts"), ["ID", "Marital_Status", "Income"])
+    statuses = snapshot.select(recoded("Marital_Status", MARITAL_STATUS_TRANSLATION).alias("Status_civil"), "Income")
+    return aggregate.missing_share(statuses, "Status_civil", nan_to_null(F.col("Income")).isNull())
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
