@@ -63,3 +63,19 @@ def test_results_do_not_depend_on_partitioning(spark, query):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert few == many
+
+
+def test_a_report_on_two_columns_reads_only_these(spark):
+    plan = executed_plan(reports.missing_income_by_status(spark, data_path("sf0.01")))
+    read = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
+    assert {c.split("#")[0] for c in read.split(",")} == {
+        "ID", "Marital_Status", "Income", "batch_id", "extracted_at", "source_file",
+    }
+
+
+def test_preview_shows_curated_rows(spark):
+    root = data_path("odd")
+    shown = spark_rows(reports.curated_preview(spark, root, 5))
+    curated = spark_rows(customers.curated_customers(spark, root))
+    assert len(shown) == min(5, len(curated))
+    assert set(normalise(shown)) <= set(normalise(curated))
