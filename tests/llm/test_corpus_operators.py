@@ -128,6 +128,17 @@ def test_repeated_passages_among_many_partial_copies(spark):
     assert _found_words(docs) == _passage_words(texts)
 
 
+def test_repeated_passages_between_crowds_on_both_sides(spark):
+    texts = []
+    for _ in range(6):
+        passage = _prose(50).split(" ")
+        for part, copies in ((passage, 2), (passage[:-3], 60), (passage[3:], 60)):
+            texts += [_prose(45) + " " + " ".join(part) + " " + _prose(45) for _ in range(copies)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = _passage_words(texts)
+    assert len(want) >= 12 and _found_words(docs) == want
+
+
 def test_contamination_finds_short_and_long_items(spark, docs, empty):
     item = " ".join(TEXTS[6].split(" ")[30:50])
     items = [(1, item), (2, "one"), (3, None), (4, "..."), (1, item), (5, "one two three"), (6, _prose(20))]
