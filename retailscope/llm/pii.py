@@ -14,15 +14,27 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Characters of an international bank account number by country code: the registered
+# countries, and those that use such numbers without being registered.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_LENGTHS.items())
+
 # Patterns by kind, in the order that sorts spans with one start. Each begins only at
 # the start of a run (or where the last match ended) and never backtracks over it, so
-# long runs cost linear time; the matches are the same.
+# long runs cost linear time. An account number ends where its country's length is
+# reached, whatever words or numbers follow.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?:\G|(?<![0-9]))[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
     "secret": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{32,}+",
 }
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -67,7 +79,7 @@ def _confirmed(kind: str, match: Column, context: Column) -> Column:
     support = F.when(context.rlike(_SUPPORT[kind]), _BY_CONTEXT).otherwise(0.0)
     if kind == "iban":
         account = F.replace(match, F.lit(" "), F.lit(""))
-        checksum = F.when(F.length(account).between(15, 34) & mod_97(account), _BY_CHECKSUM).otherwise(-1.0)
+        checksum = F.when(mod_97(account), _BY_CHECKSUM).otherwise(-1.0)
     else:
         checksum = F.when(match.rlike("[0-9]") & match.rlike("[A-Za-z]"), 0.0).otherwise(-1.0)
     return _BY_PATTERN + checksum + support >= 0.5

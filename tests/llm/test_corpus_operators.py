@@ -174,6 +174,20 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[1] == "é [EMAIL], [IP] and 10.0.0.256" and masked[5] is None and masked[6] == texts[6]
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Made-up sentences around the usual example account numbers.
+    rows = [
+        ("DE89370400440532013000", " Bitte zahlen"), ("GB82WEST12345698765432", " Please pay"), ("DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"),
+        ("DE89 3704 0044 0532 0130 00", " 7 days"), ("NO93 8601 1117 947", " 2024"), ("FR14 2004 1010 0505 0001 3M02 606", " EUR 50"),
+        ("MT84 MALT 0110 0001 2345 MTLC AST0 01S", " A"), ("BE68539007547034", " GB82 WEST 1234 5698 7654 33"),
+    ]
+    texts = spark.createDataFrame([(i, f"Pay to {number}{rest}") for i, (number, rest) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in pii.find_personal_data(texts).collect()}
+    assert found == {i: [(7, 7 + len(number))] for i, (number, _) in enumerate(rows)}
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(texts).collect()}
+    assert masked[0] == "Pay to [IBAN] Bitte zahlen" and masked[2] == "Pay to [IBAN] BIC COBADEFFXXX"
+
+
 def test_bpe_equals_the_tokenizers_library(docs, empty):
     from tokenizers import Tokenizer
 
