@@ -63,9 +63,10 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive all pages, index the captures, and report every record as read back through the index."""
-    captures = warc.write_archives(read_table(spark, root, "pages"), date="2014-12-31T00:00:00Z")
-    records = warc.read_records(warc.all_captures(warc.build_index(captures)))
+    """Archive all pages, index the captures, and report every record as read back by looking up its URL."""
+    pages = read_table(spark, root, "pages")
+    index = warc.build_index(warc.write_archives(pages, date="2014-12-31T00:00:00Z"))
+    records = warc.read_records(warc.find_captures(index, pages))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

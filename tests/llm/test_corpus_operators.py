@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retailscope.llm import bpe, chat, decontamination, ngram_join, pii, quality, repeated_phrases, suffix_dedup, url_filter, warc
+from retailscope.llm import bpe, chat, decontamination, jobs, ngram_join, pii, quality, repeated_phrases, suffix_dedup, url_filter, warc
 from retailscope.llm.boosted_trees import fit_trees
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -257,6 +257,17 @@ def test_archives_round_trip_through_the_index(spark):
     assert warc.read_records(warc.all_captures(nothing)).count() == 0
 
 
+def test_archived_pages_are_looked_up_by_url(spark, tmp_path, monkeypatch):
+    rows = [(i, f"http://{'ab'[i % 2]}.example.org/{i // 3}", f"page {i}") for i in range(40)] + [(40, None, None), (41, "odd\r\nurl", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    monkeypatch.setattr(warc, "BLOCK_CAPTURES", 2)
+    looked_up, find = [], warc.find_captures
+    monkeypatch.setattr(warc, "find_captures", lambda index, urls: looked_up.append(index.count()) or find(index, urls))
+    found = jobs.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id, r.payload_bytes) for r in found) == [(i, len(html or "")) for i, _, html in rows]
+    assert looked_up and looked_up[0] > 10
+
+
 def test_chat_parts_become_placeholders_and_read_back(spark):
     # Made-up turns; one text imitates the template's control strings.
     text = lambda t: ("text", t, None, None)
