@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm import bpe, decontamination, ngram_join, pii, quality, repeated_phrases, suffix_dedup, url_filter, warc
+from retailscope.llm import bpe, collocations, decontamination, ngram_join, ngram_scores, pii, quality, repeated_phrases, suffix_dedup, url_filter, warc
 from retailscope.sources.tables import read_table
 
 
@@ -88,3 +88,15 @@ def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document repeat an earlier one, with a digest of the words that stay."""
     found = repeated_phrases.remove_repeated_phrases(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases whose words belong together, for every language of the documents."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = ngram_scores.score_documents(read_table(spark, root, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
