@@ -78,7 +78,7 @@ def _request(order: int, parts: int):
         training = table.column("training").to_numpy()[text].astype(bool)
         rows = []
         for size, (keys, at) in enumerate(_grams(tokens, text, order), 1):
-            wanted = np.unique(keys)
+            wanted = np.unique(keys, return_counts=True)[0]  # sorts, which is faster here than plain unique's hashing
             counts = np.zeros(len(wanted), np.uint32)
             learnt, n = np.unique(keys[training[at]], return_counts=True)
             counts[np.searchsorted(wanted, learnt)] = n
@@ -103,82 +103,60 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 
 class BackoffAutomaton:
-    """States, arcs and failure arcs for the n-grams whose keys and training counts are given.
+    """The states, arcs and failure arcs that a run of texts can reach.
 
-    ``grams[k]`` holds the sorted keys of the (k + 1)-grams that texts contain, ``counts[k]``
-    their training counts, and ``shorter[k]`` the place in ``grams[k - 1]`` of each one
-    without its first word.  A state is (words, place): an n-gram of so many words.
+    ``ends[k][i]`` is the number of the (k + 1)-gram that ends at token i, and ``counts[k]`` holds
+    the training counts by such numbers.  A (k + 1)-gram seen in training is an arc from the
+    state of its first k words.  While a text is read, the state is known by how many
+    of the last words it stands for.
     """
 
-    def __init__(self, grams: list[np.ndarray], counts: list[np.ndarray], shorter: list[np.ndarray], contexts: list[np.ndarray], n_tokens: int, n_distinct: int, strength: float = BACKOFF_STRENGTH):
-        self.grams, self.counts, self.shorter = grams, counts, shorter
+    def __init__(self, ends: list[np.ndarray], counts: list[np.ndarray], samples: list[np.ndarray], n_tokens: int, n_distinct: int, strength: float = BACKOFF_STRENGTH):
+        """``samples[k]`` gives for each (k + 1)-gram one token where it ends."""
+        self.ends, self.seen = ends, [x > 0 for x in counts]
         chances = [(counts[0] + 1.0) / (n_tokens + n_distinct + 1.0)]
-        self.backoff = []
-        for k in range(1, len(grams)):
+        self.failure = []
+        for k in range(1, len(ends)):
             before = counts[k - 1].astype(float)
-            self.backoff.append(np.log10(strength / (before + strength)))
-            chances.append((counts[k] + strength * chances[k - 1][shorter[k]]) / (before[contexts[k]] + strength))
-        self.weights = [np.log10(x) for x in chances]
-
-    def _arc(self, size: int, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the arc from states of ``size`` words for each word, and whether it exists."""
-        grams = self.grams[size]
-        keys = _extend(self.grams[size - 1][state], self.grams[0][word])
-        sort = np.argsort(keys)
-        at = np.empty(len(keys), np.int64)
-        at[sort] = np.searchsorted(grams, keys[sort])
-        at = np.minimum(at, len(grams) - 1)
-        return at, (grams[at] == keys) & (self.counts[size][at] > 0)
-
-    def read(self, size: np.ndarray, state: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Read one word in every state; changes the states and returns the weights on the way."""
-        weight = np.zeros(len(word))
-        target, reached = word.copy(), np.zeros(len(word), np.int64)
-        for k in range(len(self.grams) - 1, 0, -1):
-            here = np.flatnonzero((size == k) & (reached == 0))
-            if not len(here):
-                continue
-            arc, exists = self._arc(k, state[here], word[here])
-            found, missed = here[exists], here[~exists]
-            weight[found] += self.weights[k][arc[exists]]
-            target[found], reached[found] = arc[exists], k + 1
-            # Failure arcs lead to the state without its first word.
-            weight[missed] += self.backoff[k - 1][state[missed]]
-            size[missed] = k - 1
-            state[missed] = self.shorter[k - 1][state[missed]] if k > 1 else 0
-        plain = reached == 0
-        weight[plain] += self.weights[0][word[plain]]
-        reached[plain] = 1
-        # The longest n-grams are no states: what they reach is one word shorter.
-        full = reached == len(self.grams)
-        if len(self.grams) > 1:
-            target[full] = self.shorter[-1][target[full]]
-        size[:] = np.where(full, reached - 1, reached)
-        state[:] = target
-        unseen = plain & (self.counts[0][word] == 0)
-        size[unseen] = state[unseen] = 0
+            self.failure.append(np.log10(strength / (before + strength)))
+            chances.append((counts[k] + strength * chances[k - 1][ends[k - 1][samples[k]]]) / (before[ends[k - 1][samples[k] - 1]] + strength))
+        self.arcs = [np.log10(x) for x in chances]
+
+    def read(self, state: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Read the tokens ``at``, one for each state; changes the states and returns the weights on the way."""
+        weight, following = np.zeros(len(at)), np.full(len(at), -1)
+        for k in range(len(self.ends) - 1, 0, -1):
+            here = np.flatnonzero((state == k) & (following < 0))
+            arc = self.ends[k][at[here]]
+            exists = self.seen[k][arc]
+            taken, failed = here[exists], here[~exists]
+            weight[taken] += self.arcs[k][arc[exists]]
+            following[taken] = min(k + 1, len(self.ends) - 1)
+            weight[failed] += self.failure[k - 1][self.ends[k - 1][at[failed] - 1]]
+            state[failed] = k - 1
+        here = np.flatnonzero(following < 0)
+        word = self.ends[0][at[here]]
+        weight[here] += self.arcs[0][word]
+        following[here] = np.minimum(self.seen[0][word], len(self.ends) - 1)
+        state[:] = following
         return weight
 
-    def score(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Log10 probability of every text; ``words`` are places in ``grams[0]``.
+    def score(self, offsets: np.ndarray) -> np.ndarray:
+        """Log10 probability of every text; text i has the tokens from ``offsets[i]`` to ``offsets[i + 1]``.
 
         All texts are read side by side.  A state depends on the last ``order - 1`` words
         only, so a long text is read in stretches that begin so many words earlier.
         """
-        reach = len(self.grams) - 1
-        text = _text_of(offsets)
         begins = np.concatenate([np.arange(a, b, _STRETCH) for a, b in zip(offsets, offsets[1:])] or [np.empty(0, np.int64)])
-        owner = text[begins]
+        owner = np.searchsorted(offsets, begins, side="right") - 1
         ends = np.minimum(begins + _STRETCH, offsets[owner + 1])
-        at = np.maximum(begins - reach, offsets[owner])
+        at = np.maximum(begins - len(self.ends) + 1, offsets[owner])
         order = np.argsort(at - ends, kind="stable")
-        begins, owner, ends, at = begins[order], owner[order], ends[order], at[order]
-        size, state, sums = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64), np.zeros(len(at))
-        lengths = ends - at
+        begins, owner, lengths, at = begins[order], owner[order], (ends - at)[order], at[order]
+        state, sums = np.zeros(len(at), np.int64), np.zeros(len(at))
         for step in range(lengths.max(initial=0)):
             n = np.searchsorted(-lengths, -step)
-            weight = self.read(size[:n], state[:n], words[at[:n] + step])
-            sums[:n] += np.where(at[:n] + step >= begins[:n], weight, 0)
+            sums[:n] += np.where(at[:n] + step >= begins[:n], self.read(state[:n], at[:n] + step), 0)
         return np.bincount(owner, sums, len(offsets) - 1)
 
 
@@ -186,28 +164,21 @@ def _score(order: int, n_tokens: int, n_distinct: int, strength: float):
     def run(docs: pa.Table, totals: pa.Table) -> pa.Table:
         tokens, offsets = _tokens(docs)
         text = _text_of(offsets)
-        answers = sorted(zip(totals.column("size").to_pylist(), totals.column("part").to_pylist(), totals.column("n").to_pylist(), totals.column("totals").to_pylist()))
-        grams, counts, shorter, contexts = [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        places = np.empty(0, np.int64)
+        answers = sorted(zip(*(totals.column(x).to_pylist() for x in ("size", "part", "n", "totals"))))
+        ends, counts, samples = [], [], []
         for size, (keys, at) in enumerate(_grams(tokens, text, order), 1):
-            distinct, first, where = np.unique(keys, return_index=True, return_inverse=True)
-            grams.append(distinct)
+            _, first, numbers = np.unique(keys, return_index=True, return_inverse=True)
+            ends.append(np.zeros(len(tokens), np.int32))
+            ends[-1][at + size - 1] = numbers
+            samples.append(at[first] + size - 1)
             counts.append(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(x, np.uint32 if len(x) == 4 * n else np.uint64) for s, _, n, x in answers if s == size)]))
-            if size == 1:
-                words = where
-            else:
-                shorter.append(places[at[first] + 1])
-                contexts.append(places[at[first]])
-            places = np.zeros(len(tokens), np.int64)
-            places[at] = where
-        automaton = BackoffAutomaton(grams, counts, shorter, contexts, n_tokens, n_distinct, strength)
-        known = counts[0][words]
+        known, n = counts[0][ends[0]], len(docs)
         base = np.log10((known + 1.0) / (n_tokens + n_distinct + 1.0))
-        n = len(docs)
+        score = BackoffAutomaton(ends, counts, samples, n_tokens, n_distinct, strength).score(offsets)
         return pa.table(
             [
                 docs.column("doc_id"), docs.column("training"), pa.array(np.diff(offsets)), pa.array(np.bincount(text, known > 0, n).astype(np.int64)),
-                pa.array(np.bincount(text, base, n)), pa.array(automaton.score(words, offsets)),
+                pa.array(np.bincount(text, base, n)), pa.array(score),
             ],
             ["doc_id", "training", "n_tokens", "n_known", "base_score", "score"],
         )
