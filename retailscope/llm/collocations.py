@@ -4,7 +4,7 @@ Phrases are counted in burst tries.  A task keeps one trie over word ids whose
 leaves are hash containers of phrase endings; a container that grows too large
 bursts into containers for each next word.  When a trie is full, its largest
 subtrees are written out whole as sorted runs.  The runs of all tasks are dealt
-out by phrase prefix and added up there.
+out by phrase prefix, two words or, after very frequent pairs, three, and merged there.
 
 A phrase can only be frequent if its words and word pairs are.  Two earlier
 passes count those, and bit tables of a fixed size tell every task which ones can
@@ -42,6 +42,8 @@ _GATHERED = 1 << 20
 #: Entries in a container before it bursts, and in a trie before it writes subtrees out.
 BURST_SIZE = 4096
 TRIE_SIZE = 300_000
+#: Occurrences of frequent pairs that one task merges on average; pairs with more are split by the next word.
+PREFIX_SIZE = 1_000_000
 
 
 def _split(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -181,7 +183,7 @@ class BurstTrie:
         return np.frombuffer(b"".join(keys), ">u8").reshape(-1, LONGEST), np.array(counts, np.int64)
 
 
-def sorted_run(rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def phrase_totals(rows: np.ndarray, counts: np.ndarray) -> pa.Table:
     """Every phrase that begins one of the sorted sequences, with its count among them."""
     phrases, totals = [], []
     new = np.ones(len(rows), bool)
@@ -195,12 +197,38 @@ def sorted_run(rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         offsets = np.arange(len(data) + 1, dtype=np.int32) * 8 * size
         phrases.append(pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
         totals.append(pa.array(sums[whole]))
-    return pa.RecordBatch.from_arrays([pa.concat_arrays(phrases), pa.concat_arrays(totals)], ["phrase", "n"])
+    return pa.table([pa.concat_arrays(phrases), pa.concat_arrays(totals)], ["phrase", "n"])
 
 
-def _count_phrases(frequent_words, frequent_pairs):
+def _runs(rows: np.ndarray, counts: np.ndarray, frequent: BitTable, parts: int) -> pa.RecordBatch:
+    """Sorted sequences as one run for each prefix partition."""
+    ids = rows.astype(np.uint64)
+    prefix = mix(ids[:, 0] * np.uint64(3) + mix(ids[:, 1]))
+    part = np.where(frequent.holds(prefix), mix(prefix + ids[:, 2]), prefix) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    part, rows, counts = part[order], rows[order], counts[order]
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    columns = [pa.array([x.tobytes() for x in np.split(values, cuts)], pa.binary()) for values in (rows, counts)]
+    return pa.RecordBatch.from_arrays([pa.array(part[np.concatenate([[0], cuts])].astype(np.int64)), *columns], ["part", "sequences", "counts"])
+
+
+def _merge(min_count: int):
+    """Phrases of one prefix partition, from all its runs; pairs may go on in other partitions."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(table.column("sequences").to_pylist()), ">u8").reshape(-1, LONGEST)
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)
+        order = np.lexsort(rows.astype(np.uint64).T[::-1])
+        found = phrase_totals(rows[order], counts[order])
+        pair = np.asarray(pa.compute.binary_length(found["phrase"])) == 16
+        return found.filter(pa.array(pair | (np.asarray(found["n"]) >= min_count)))
+
+    return run
+
+
+def _count_phrases(frequent_words, frequent_pairs, split_pairs, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, trie = BitTable(frequent_words.value), BitTable(frequent_pairs.value), BurstTrie()
+        words, pairs, split, trie = BitTable(frequent_words.value), BitTable(frequent_pairs.value), BitTable(split_pairs.value), BurstTrie()
         held: list[np.ndarray] = []
 
         def insert() -> None:
@@ -229,11 +257,11 @@ def _count_phrases(frequent_words, frequent_pairs):
             if sum(map(len, held)) > _GATHERED // 4:
                 insert()
                 if (entries := sum(trie.sizes.values())) > TRIE_SIZE:
-                    yield sorted_run(*trie.take(trie.largest(entries - TRIE_SIZE // 2)))
+                    yield _runs(*trie.take(trie.largest(entries - TRIE_SIZE // 2)), split, parts)
         if held:
             insert()
         if trie.sizes:
-            yield sorted_run(*trie.take(list(trie.sizes)))
+            yield _runs(*trie.take(list(trie.sizes)), split, parts)
 
     return run
 
@@ -265,11 +293,13 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, lang_co
     frequent_words = spark.sparkContext.broadcast(BitTable.of(words, "word_id").bits)
 
     pairs = docs.mapInArrow(_count_pairs(frequent_words), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    frequent_pairs = spark.sparkContext.broadcast(BitTable.of(pairs.where(F.col("n") >= min_count), "pair").bits)
+    pairs = run_table(pairs.where(F.col("n") >= min_count), "pair-counts")
+    parts = (pairs.agg(F.sum("n")).first()[0] or 0) // PREFIX_SIZE + 1
+    filters = [spark.sparkContext.broadcast(BitTable.of(x, "pair").bits) for x in (pairs, pairs.where(F.col("n") > PREFIX_SIZE))]
 
-    runs = docs.mapInArrow(_count_phrases(frequent_words, frequent_pairs), "phrase binary, n long")
-    merged = runs.withColumn("prefix", F.substring("phrase", 1, 24)).repartition("prefix").groupBy("prefix", "phrase").agg(F.sum("n").alias("a"))
-    phrases = run_table(merged.where(F.col("a") >= min_count).select("phrase", "a"), "phrase-counts")
+    runs = docs.mapInArrow(_count_phrases(frequent_words, *filters, parts), "part long, sequences binary, counts binary")
+    merged = runs.groupBy("part").applyInArrow(_merge(min_count), "phrase binary, n long").groupBy("phrase").agg(F.sum("n").alias("a"))
+    phrases = run_table(merged.where(F.col("a") >= min_count), "phrase-counts")
     return _strongest(phrases, words.join(totals, "lang").withColumn("id", _one_word("word_id")), top)
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from retailscope.llm import collocations
 
@@ -38,7 +39,9 @@ def brute_force(rows, min_count, top):
     return out
 
 
-def test_collocations_match_brute_force(spark):
+@pytest.mark.parametrize("prefix_size", [collocations.PREFIX_SIZE, 20])
+def test_collocations_match_brute_force(spark, monkeypatch, prefix_size):
+    monkeypatch.setattr(collocations, "PREFIX_SIZE", prefix_size)  # small: most pairs are split by the next word
     # Made-up texts with odd rows: null and empty texts, repeated words, pieces without words.
     draw = random.Random(3)
     vocabulary = ["Über", "ÜBER", "big", "Apple", "apple", "é", "a b", "x" * 300]
@@ -68,6 +71,6 @@ def test_a_trie_bursts_and_gives_whole_subtrees():
     for i, r in enumerate(rows):
         trie.add(r.astype(">u8").tobytes(), 1)
         if i % 1000 == 999:
-            collect(collocations.sorted_run(*trie.take(trie.largest(10))))
-    collect(collocations.sorted_run(*trie.take(list(trie.sizes))))
+            collect(collocations.phrase_totals(*trie.take(trie.largest(10))))
+    collect(collocations.phrase_totals(*trie.take(list(trie.sizes))))
     assert got == want and not trie.root
