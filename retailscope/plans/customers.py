@@ -64,12 +64,12 @@ def latest_snapshot(extracts: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS
     return latest_per_key(extracts.select(*columns, *LOAD_COLUMNS), "ID", VERSION_ORDER)
 
 
-def type_customers(snapshot: DataFrame) -> DataFrame:
+def type_customers(snapshot: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Translate and type customer records, binding every column by source name.
 
     Birth year text becomes an integer, enrolment text a date, NaN income NULL, and
     education and marital status are translated by exact match.  The whole stage
-    is one projection.
+    is one projection.  Columns named in ``keep`` pass unchanged.
     """
     special = {
         "ID": F.col("ID").cast("long"),
@@ -84,18 +84,19 @@ def type_customers(snapshot: DataFrame) -> DataFrame:
         raise ValueError(f"extract lacks source columns {missing}")
     return snapshot.select(*[
         special.get(src, F.col(src).cast("int")).alias(typed) for src, typed in TYPED_NAMES.items()
-    ])
+    ], *keep)
 
 
-def curate_customers(typed: DataFrame) -> DataFrame:
+def curate_customers(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 27-column curated table.
 
     Incomplete rows go first, so the NULL age bands and quarters produced later
     survive.  Rare statuses collapse to 'Outros', the five campaign flags become
     their sum, and spend, age, income and enrolment-quarter columns are added,
-    all in one projection over the complete rows.
+    all in one projection over the complete rows.  Columns named in ``keep`` pass
+    unchanged, and a NULL in them drops nothing.
     """
-    complete = drop_incomplete(typed)
+    complete = drop_incomplete(typed, [c for c in typed.columns if c not in keep])
     derived = {
         "EstadoCivil": collapsed("Status_civil", KEPT_STATUSES, OTHER_STATUS),
         "CampanhasAceitas": row_sum(ACCEPTED_FLAG_COLUMNS),
@@ -107,7 +108,7 @@ def curate_customers(typed: DataFrame) -> DataFrame:
     source = {new: old for old, new in CURATED_RENAMES.items()}
     return complete.select(*[
         (derived[c] if c in derived else F.col(source.get(c, c))).alias(c) for c in CURATED_COLUMNS
-    ])
+    ], *keep)
 
 
 def snapshot_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -15,12 +15,13 @@ from ..operators.components import connected_components
 from ..operators.versions import latest_per_key, version_history
 from ..sources import extract_csv
 from ..sources.tables import read_table
-from ..storage import run_table
-from .customers import VERSION_ORDER, latest_snapshot
+from ..storage import SwitchedTables, run_table, shared_path, source_key
+from .customers import VERSION_ORDER, curate_customers, type_customers
 
 # Day of extract batch 0; batch N is dated N days later.
 BATCH_EPOCH = dt.date(2014, 7, 1)
 DEFAULT_UPSERT_BATCH = 30
+MASTER_BUCKETS = 32
 
 IDENTITY_COLUMNS = [
     "Year_Birth", "Education", "Marital_Status", "Income", "Kidhome", "Teenhome", "Dt_Customer",
@@ -34,20 +35,24 @@ def _classified(spark: SparkSession, root: str) -> DataFrame:
     return extract_csv.classify_lines(read_table(spark, root, "extract_lines"))
 
 
-def extract_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Parse CSV extract lines, write the typed raw rows and the quarantined
-    rejects to the shared folder, and return the typed rows read back.
+def load_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the typed rows and the quarantined rejects of CSV extract lines; return both read back.
 
     The load fails when a file's stored rows and rejects don't make up the lines
     that were delivered."""
-    classified = _classified(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = extract_csv.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = run_table(extract_csv.rejected_lines(classified), "extract_line_rejects")
         rows = run_table(extract_csv.typed_rows(classified), "extract_rows")
-        extract_csv.check_stored(classified.where(F.col("kind").isin("blank", "header")), rows, rejects, read_table(spark, root, "extract_lines"))
+        extract_csv.check_stored(classified.where(F.col("kind").isin("blank", "header")), rows, rejects, lines)
     finally:
         classified.unpersist()
-    return rows
+    return rows, rejects
+
+
+def extract_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Parse CSV extract lines, store good rows and rejects, and return the good rows."""
+    return load_lines(read_table(spark, root, "extract_lines"))[0]
 
 
 def extract_line_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -123,20 +128,90 @@ def merge_batch(master: DataFrame, batch_rows: DataFrame) -> tuple[DataFrame, Da
     return actions, merged
 
 
-def customer_master_upsert(spark: SparkSession, root: str, batch: int = DEFAULT_UPSERT_BATCH) -> DataFrame:
-    """Merge extract batch ``batch`` into the master built from earlier batches.
+def upsert_stored(tables: SwitchedTables, rows: DataFrame, buckets: int = MASTER_BUCKETS) -> DataFrame | None:
+    """Merge extract rows into the stored master, which lies in buckets of IDs.
 
-    The master before and after the merge are stored as separate versions under
-    the shared folder; the per-ID actions are returned.
+    Only the buckets that the rows fall into are read and written anew.  Returns
+    the action for every ID, or None when there are no rows.
     """
-    extracts = read_table(spark, root, "customer_extracts").select(*SOURCE_COLUMNS, *LOAD_COLUMNS)
-    master = run_table(latest_snapshot(extracts.where(F.col("batch_id") < batch)), f"customer_master-{batch - 1}")
-    rows = extracts.where((F.col("batch_id") == batch) & F.col("ID").isNotNull())
+    bucket = F.pmod(F.xxhash64("ID"), F.lit(buckets))
+    rows = rows.where(F.col("ID").isNotNull())
+    # At most one value per bucket.
+    touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
+    if not touched:
+        return None
+    master = tables.read("master", touched)
+    master = rows.limit(0) if master is None else master.select(*rows.columns)
     actions, merged = merge_batch(master, rows)
-    run_table(merged, f"customer_master-{batch}")
+    actions = run_table(actions, "upsert_actions")
+    tables.write("master", merged.withColumn("part", bucket), touched)
     return actions
 
 
+def upsert_batch(extracts: DataFrame, home: str, batch: int) -> DataFrame:
+    """Merge extract batch ``batch`` into the master stored at ``home``; return the action per ID.
+
+    Batches that the stored master lacks are merged first, so the first call builds it.
+    Master and actions are switched together at the end: a merge that fails leaves the
+    master as it was, and merging a batch again returns its actions unchanged.
+    """
+    spark = extracts.sparkSession
+    tables = SwitchedTables(spark, home)
+    progress = tables.read("progress")
+    last = None if progress is None else progress.first().batch
+    extracts = extracts.select(*SOURCE_COLUMNS, *LOAD_COLUMNS)
+    if last is not None and last > batch and str(batch) not in tables.parts("actions"):
+        raise ValueError(f"the stored master already holds batches up to {last}; batch {batch} can't be merged alone")
+    if last is None or last < batch:
+        upsert_stored(tables, extracts.where((F.col("batch_id") < batch) & (F.col("batch_id") > F.lit(last) if last is not None else F.lit(True))))
+        actions = upsert_stored(tables, extracts.where(F.col("batch_id") == batch))
+        if actions is not None:
+            tables.write("actions", actions.withColumn("part", F.lit(batch)), [str(batch)])
+        tables.write("progress", spark.createDataFrame([(batch, "all")], "batch int, part string"), ["all"])
+        tables.switch()
+    actions = tables.read("actions", [str(batch)])
+    return spark.createDataFrame([], "ID long, action string") if actions is None else actions.select("ID", "action")
+
+
+def customer_master_upsert(spark: SparkSession, root: str, batch: int = DEFAULT_UPSERT_BATCH) -> DataFrame:
+    """Merge one extract batch into the stored customer master, per ID inserted, updated or unchanged."""
+    home = shared_path(spark, "tables", "customer_master", source_key(root.rstrip("/")))
+    return upsert_batch(read_table(spark, root, "customer_extracts"), home, batch)
+
+
+# --------------------------------------------------------------- customer base
+
+
+def load_customer_base(extracts: DataFrame, lines: DataFrame, home: str) -> DataFrame:
+    """Load table extracts and CSV lines into one curated customer table at ``home``.
+
+    Every ID has one current record: its latest table extract (``feed`` table), else the last
+    line of the last CSV file that has it (``feed`` csv).  Only current records are curated, so an
+    incomplete one is dropped and nothing older takes its place.  Customers and rejected
+    lines are switched to the new load in one step at the end; a load that fails, also
+    because a file's lines don't add up, leaves the previous tables in place.
+    """
+    rows, rejects = load_lines(lines)
+    tables = SwitchedTables(extracts.sparkSession, home)
+    both = extracts.select(*SOURCE_COLUMNS, *LOAD_COLUMNS, F.lit("table").alias("feed")).unionByName(
+        rows.withColumn("feed", F.lit("csv")), allowMissingColumns=True
+    )
+    # "table" sorts after "csv", so a table extract wins whatever the age of the CSV row.
+    current = latest_per_key(both, "ID", ["feed", *VERSION_ORDER, "line_no"])
+    curated = curate_customers(type_customers(current, ["feed"]), ["feed"])
+    for name, table in (("customers", curated), ("rejects", rejects)):
+        tables.write(name, table.withColumn("part", F.lit("all")), ["all"])
+    tables.switch()
+    stored = tables.read("customers")
+    return curated.limit(0) if stored is None else stored.select(*curated.columns)
+
+
+def customer_base_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load both customer feeds into the curated customer base and return it."""
+    home = shared_path(spark, "tables", "customer_base", source_key(root.rstrip("/")))
+    return load_customer_base(read_table(spark, root, "customer_extracts"), read_table(spark, root, "extract_lines"), home)
+
+
 # ------------------------------------------------------------- version history
 
 

@@ -768,3 +768,65 @@ ORACLES.update({
     "campaign_roi_by_segment": CAMPAIGN_ROI_BY_SEGMENT_SQL,
     "customer_churn_risk": CUSTOMER_CHURN_RISK_SQL,
 })
+
+_CLICK_SESSIONS = r"""
+WITH unique_clicks AS (
+  SELECT visitor_id, click_id, clicked_at, lower(trim(step, E' \t\n\r')) AS step, item, ID, purchase_id
+  FROM shop_clicks QUALIFY row_number() OVER (PARTITION BY click_id ORDER BY ingested_at DESC) = 1
+),
+marked AS (
+  SELECT *, CASE WHEN epoch_us(clicked_at) - lag(epoch_us(clicked_at)) OVER w <= 1800000000 THEN 0 ELSE 1 END AS opens
+  FROM unique_clicks WINDOW w AS (PARTITION BY visitor_id ORDER BY clicked_at, click_id)
+),
+numbered AS (
+  SELECT *, sum(opens) OVER w AS session, row_number() OVER w AS place
+  FROM marked WINDOW w AS (PARTITION BY visitor_id ORDER BY clicked_at, click_id)
+)
+"""
+
+SESSION_FUNNEL_SQL = _CLICK_SESSIONS + """
+, products AS (SELECT visitor_id, session, min(place) AS place FROM numbered WHERE step = 'product' GROUP BY ALL),
+baskets AS (
+  SELECT n.visitor_id, n.session, min(n.place) AS place
+  FROM numbered n JOIN products p ON n.visitor_id = p.visitor_id AND n.session = p.session AND n.place > p.place
+  WHERE n.step = 'basket' GROUP BY ALL
+),
+bought AS (
+  SELECT DISTINCT n.visitor_id, n.session
+  FROM numbered n JOIN baskets b ON n.visitor_id = b.visitor_id AND n.session = b.session AND n.place > b.place
+  WHERE n.step = 'order' AND n.purchase_id IN (SELECT purchase_id FROM purchases WHERE lower(trim(channel)) = 'web')
+),
+starts AS (SELECT visitor_id, session, min(clicked_at) AS session_start FROM numbered GROUP BY ALL)
+SELECT CAST(date_trunc('month', timezone('UTC', session_start)) AS DATE) AS month, count(*) AS sessions,
+  count(p.place) AS product_sessions, count(b.place) AS basket_sessions, count(o.visitor_id) AS purchase_sessions
+FROM starts s
+LEFT JOIN products p ON s.visitor_id = p.visitor_id AND s.session = p.session
+LEFT JOIN baskets b ON s.visitor_id = b.visitor_id AND s.session = b.session
+LEFT JOIN bought o ON s.visitor_id = o.visitor_id AND s.session = o.session
+GROUP BY month
+"""
+
+PRODUCT_ALSO_VIEWED_SQL = _CLICK_SESSIONS + """
+, viewed AS (SELECT DISTINCT visitor_id, session, item FROM numbered WHERE step = 'product' AND item IS NOT NULL),
+pairs AS (
+  SELECT a.item, b.item AS related_item, count(*) AS sessions
+  FROM viewed a JOIN viewed b ON a.visitor_id = b.visitor_id AND a.session = b.session AND a.item <> b.item GROUP BY ALL
+),
+totals AS (SELECT item, count(*) AS total FROM viewed GROUP BY item)
+SELECT p.item, related_item, CAST(row_number() OVER w AS INTEGER) AS rank, sessions, CAST(sessions AS DOUBLE) / total AS share
+FROM pairs p JOIN totals t ON p.item = t.item
+WINDOW w AS (PARTITION BY p.item ORDER BY sessions DESC, related_item) QUALIFY rank <= 10
+"""
+
+ABANDONED_BASKET_STREAM_SQL = _CLICK_SESSIONS + """
+SELECT visitor_id, max(clicked_at) FILTER (WHERE step = 'basket') AS basket_at, min(ID) AS ID,
+  count(DISTINCT item) FILTER (WHERE step = 'product') AS items
+FROM numbered GROUP BY visitor_id, session
+HAVING max(place) FILTER (WHERE step = 'basket') > coalesce(max(place) FILTER (WHERE step = 'order'), 0)
+"""
+
+ORACLES.update({
+    "session_funnel": SESSION_FUNNEL_SQL,
+    "product_also_viewed": PRODUCT_ALSO_VIEWED_SQL,
+    "abandoned_basket_stream": ABANDONED_BASKET_STREAM_SQL,
+})

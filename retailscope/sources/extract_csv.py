@@ -15,7 +15,7 @@ skew splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import sql_string
@@ -25,10 +25,11 @@ from ..functions.constants import (
     INT_SOURCE_COLUMNS,
     SOURCE_COLUMNS,
 )
+from ..storage import run_table
 
-# Split on commas that are followed by an even number of double quotes, i.e.
-# commas outside quoted fields.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field with the comma before it.  Quotes open and close from the left, so a stray
+# quote hides the commas after it, never those before.
+_FIELD = r',([^",]*+(?:"[^"]*+(?:"|\z)[^",]*+)*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -42,7 +43,7 @@ def clean_line(line: Column, line_no: Column) -> Column:
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line: commas outside quotes split, enclosing quotes are
     removed and a doubled quote inside them becomes one quote."""
-    raw = F.split(text, _FIELD_SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -189,23 +190,31 @@ def unreconciled(reconciliation: DataFrame) -> DataFrame:
     )
 
 
-def read_delivered_lines(spark, path: str) -> DataFrame:
+def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Delivered CSV files at ``path`` (a folder, file or glob on any Hadoop file
     system) as (source_file, line_no, line) rows.
 
-    Each file is read whole and split into numbered lines, so line numbers are
-    exact and every file keeps its own header.  A final newline does not make an
-    extra line.
+    Spark cuts large files into byte ranges, which tasks read side by side.  A range
+    doesn't know how many lines lie before it, so lines are stored with their place in
+    their range first; line numbers then follow from the line counts of a file's earlier
+    ranges, one small row each.  The text is read once: another reading could cut
+    the ranges elsewhere.  A final newline does not make an extra line, and the reader drops a
+    byte-order mark at the start of a file.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value")
-    )
-    body = F.regexp_replace("value", "\n$", "")
-    return files.select("source_file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
+    lines = run_table(lines, "delivered_lines")
+    ranges = lines.groupBy("source_file", "range_start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("source_file").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
+    line_no = F.col("before") + F.col("place") - F.col("first") + 1
+    return lines.join(ranges, ["source_file", "range_start"]).select("source_file", line_no.cast("int").alias("line_no"), "line")
 
 
-def ingest_csv_files(spark, path: str) -> DataFrame:
+def ingest_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed raw rows from delivered CSV files, columns bound by each file's header."""
     return typed_rows(classify_lines(read_delivered_lines(spark, path)))

@@ -11,6 +11,7 @@ TABLES = [
     "campaign_contacts",
     "purchases",
     "site_visits",
+    "shop_clicks",
 ]
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import utc_day
 from ..plans.campaigns import CONTACT_COLUMNS
-from .common import StreamState, landing_stream, merge_latest, run_available, stream_home
+from ..storage import SwitchedTables
+from .common import landing_stream, merge_latest, run_available, stream_home
 
 CONTACT_BUCKETS = 64
 
@@ -29,7 +30,7 @@ def response_counts(
     bucket = F.pmod(F.xxhash64("contact_id"), F.lit(buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state = StreamState(batch.sparkSession, home)
+        state = SwitchedTables(batch.sparkSession, home)
 
         def recount(latest: DataFrame, touched: list[str]) -> None:
             partial = latest.groupBy("part", "campaign_id", utc_day("contacted_at").alias("day")).agg(
@@ -41,7 +42,7 @@ def response_counts(
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    counts = StreamState(spark, home).read("counts")
+    counts = SwitchedTables(spark, home).read("counts")
     if counts is None:
         return spark.createDataFrame([], "campaign_id int, day date, contacts bigint, accepted bigint")
     return counts.groupBy("campaign_id", "day").agg(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.constants import LOAD_COLUMNS, SOURCE_COLUMNS
 from ..plans.customers import VERSION_ORDER
-from .common import StreamState, landing_stream, merge_latest, run_available, stream_home
+from ..storage import SwitchedTables
+from .common import landing_stream, merge_latest, run_available, stream_home
 
 MASTER_BUCKETS = 64
 
@@ -31,12 +32,12 @@ def load_deliveries(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("ID").isNotNull()).select(*columns)
-        state = StreamState(batch.sparkSession, home)
+        state = SwitchedTables(batch.sparkSession, home)
         merge_latest(rows, state, "master", "ID", VERSION_ORDER, F.pmod(F.xxhash64("ID"), F.lit(buckets)))
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(upsert), f"{home}/checkpoint")
-    master = StreamState(spark, home).read("master")
+    master = SwitchedTables(spark, home).read("master")
     if master is None:
         return spark.createDataFrame([], schema).select(*columns)
     return master.select(*columns)

@@ -16,7 +16,8 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ..functions.columns import utc_day, utc_hour_start
 from ..plans.activity import sessions_from_views
-from .common import StreamState, landing_stream, merge_latest, run_available, stream_home
+from ..storage import SwitchedTables
+from .common import landing_stream, merge_latest, run_available, stream_home
 
 SESSION_BUCKETS = 64
 SESSION_COLUMNS = ["ID", "session_start", "session_end", "views", "pages", "campaign_id"]
@@ -36,7 +37,7 @@ def hourly_counts(spark: SparkSession, folder: str, pattern: str, max_files_per_
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state = StreamState(batch.sparkSession, home)
+        state = SwitchedTables(batch.sparkSession, home)
 
         def recount(days: DataFrame, touched: list[str]) -> None:
             hourly = days.groupBy(utc_hour_start("visited_at").alias("window_start")).agg(
@@ -56,7 +57,7 @@ def hourly_counts(spark: SparkSession, folder: str, pattern: str, max_files_per_
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    counts = StreamState(spark, home).read("counts")
+    counts = SwitchedTables(spark, home).read("counts")
     return spark.createDataFrame([], HOURLY_SCHEMA) if counts is None else counts.select(*HOURLY_SCHEMA.names)
 
 
@@ -83,7 +84,7 @@ def sessions_incremental(
     bucket = F.pmod(F.xxhash64("ID"), F.lit(buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state = StreamState(batch.sparkSession, home)
+        state = SwitchedTables(batch.sparkSession, home)
         views = batch.where(F.col("ID").isNotNull()).select(
             "ID", "visit_id", "visited_at", "page", "campaign_id", "ingested_at"
         )
@@ -111,7 +112,7 @@ def sessions_incremental(
 
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch)
     run_available(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    table = StreamState(spark, home).read("sessions")
+    table = SwitchedTables(spark, home).read("sessions")
     if table is None:
         return sessions_from_views(spark.read.schema(schema).parquet(folder).limit(0).select(
             "ID", "visit_id", "visited_at", "page", "campaign_id")).select(*SESSION_COLUMNS)
@@ -124,7 +125,7 @@ def closed_sessions(spark: SparkSession, folder: str, pattern: str, buckets: int
     ``event`` is ``closed``, or ``withdrawn`` for a session that a late view changed;
     its new form follows as another ``closed`` row.
     """
-    events = StreamState(spark, _sessions_home(spark, folder, pattern, buckets)).read("closed")
+    events = SwitchedTables(spark, _sessions_home(spark, folder, pattern, buckets)).read("closed")
     return None if events is None else events.withColumnRenamed("part", "delivery")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 # Folder holding sf0.001, sf0.01, sf0.1 and odd; there is deliberately no default.
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
-TABLES = ["customer_extracts", "extract_lines", "campaigns", "campaign_contacts", "purchases", "site_visits"]
+TABLES = ["customer_extracts", "extract_lines", "campaigns", "campaign_contacts", "purchases", "site_visits", "shop_clicks"]
 
 
 def data_path(name: str) -> str:

@@ -56,6 +56,13 @@ def made_up_lines():
             _line(_row(ID="106", Income="12a")),
             _line(_row(ID="101")),
             "1,2,3",
+            # A stray quote in the last field: the commas before it still split.
+            _line(_row(ID="107")) + '"',
+        ],
+        "d.csv": [
+            ",".join([*SOURCE_COLUMNS[3:], *SOURCE_COLUMNS[:3]]),
+            _line(_row(ID="401"), [*SOURCE_COLUMNS[3:], *SOURCE_COLUMNS[:3]]) + ' "x',
+            _line(_row(ID="402", Education="Basic"), [*SOURCE_COLUMNS[3:], *SOURCE_COLUMNS[:3]]),
         ],
         "b.csv": [
             "",
@@ -192,11 +199,37 @@ def test_delivered_csv_files_round_trip_through_the_line_parser(spark, tmp_path)
         (tmp_path / name).write_text(text, encoding="utf-8", newline="")
     read = extract_csv.read_delivered_lines(spark, str(tmp_path))
     got = sorted((r.source_file.rsplit("/", 1)[-1], r.line_no, r.line) for r in read.collect())
-    assert got == sorted(lines)
+    assert got == sorted((f, n, t.removeprefix("\ufeff")) for f, n, t in lines)
     rows = extract_csv.ingest_csv_files(spark, str(tmp_path)).count()
     assert rows == len(brute_force(lines)[0])
 
 
+def test_a_stray_quote_hides_only_the_commas_after_it(spark):
+    # Made-up fields with quotes that nothing closes.
+    cases = {'a,b,c"': ["a", "b", 'c"'], 'a,b"b,c': ["a", 'b"b,c'], 'a,"b,c': ["a", '"b,c'], '"a,""b""",,"c"': ['a,"b"', "", "c"], ",": ["", ""], "": [""]}
+    df = spark.createDataFrame([(x,) for x in cases], "line string")
+    assert {r.line: r.fields for r in df.select("line", extract_csv.split_fields(F.col("line")).alias("fields")).collect()} == cases
+    long = "x," * 20_000 + '"' + "y," * 20_000 + '",' + '"",' * 20_000
+    assert spark.createDataFrame([(long,)], "line string").select(F.size(extract_csv.split_fields(F.col("line")))).first()[0] == 40_002
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [_line(_row(ID=str(i), Education="é" * (i % 50))) + "\r" * (i % 2) for i in range(1, 4001)]
+    for name, header in (("a.csv", SOURCE_COLUMNS), ("b.csv", SOURCE_COLUMNS[::-1])):
+        body = rows if name == "a.csv" else [",".join(reversed(x.rstrip("\r").split(","))) for x in rows[:900]]
+        (tmp_path / name).write_text("\n".join(["", ",".join(header), *body]), encoding="utf-8", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        lines = extract_csv.read_delivered_lines(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    found = extract_csv.typed_rows(extract_csv.classify_lines(lines)).select("source_file", "line_no", "ID", "Kidhome").collect()
+    assert sorted((r[0][-5:], *r[1:]) for r in found) == [(f, i + 2, i, 1) for f, n in (("a.csv", 4000), ("b.csv", 900)) for i in range(1, n + 1)]
+
+
 def test_apply_schema_binds_by_name(spark):
     from retailscope.operators.columns import apply_schema
 

@@ -17,8 +17,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from retailscope.plans import reference_sql as sql
-from retailscope.streaming import contacts, extracts, purchases, visits
-from retailscope.streaming.common import StreamState
+from retailscope.streaming import clicks, contacts, extracts, purchases, visits
+from retailscope.storage import SwitchedTables
 
 from .conftest import data_path, duck, duck_rows, normalise, spark_rows
 
@@ -55,6 +55,7 @@ CASES = [
     ("site_visits", visits.sessions_incremental, sql.VISIT_SESSIONS_SQL),
     ("campaign_contacts", contacts.response_counts, sql.CAMPAIGN_RESPONSE_STREAM_SQL),
     ("customer_extracts", extracts.load_deliveries, sql.LATEST_SNAPSHOT_SQL),
+    ("shop_clicks", clicks.baskets_incremental, sql.ABANDONED_BASKET_STREAM_SQL),
 ]
 
 
@@ -83,7 +84,7 @@ def test_a_stop_while_writing_loses_nothing(spark, landing, monkeypatch, job, ta
     job(spark, folder, pattern)
     for name in rest:
         os.rename(os.path.join(landing, "pending", name), os.path.join(folder, name))
-    write = StreamState.write
+    write = SwitchedTables.write
 
     def stops(self, name, rows, parts):
         out = write(self, name, rows, parts)
@@ -92,7 +93,7 @@ def test_a_stop_while_writing_loses_nothing(spark, landing, monkeypatch, job, ta
         return out
 
     with monkeypatch.context() as patched:
-        patched.setattr(StreamState, "write", stops)
+        patched.setattr(SwitchedTables, "write", stops)
         with pytest.raises(Exception, match="stopped for the test"):
             job(spark, folder, pattern)
     assert normalise(spark_rows(job(spark, folder, pattern))) == normalise(duck_rows(duck(data_path("sf0.01")), oracle))
@@ -113,3 +114,28 @@ def test_closed_sessions_follow_late_views(spark, landing):
     visits.sessions_incremental(spark, folder, pattern)
     events = [(r.event, r.views) for r in visits.closed_sessions(spark, folder, pattern).orderBy("delivery", "views").collect()]
     assert events == [("closed", 2), ("withdrawn", 2), ("closed", 3)]
+
+
+def test_late_clicks_correct_listed_baskets(spark, landing):
+    day = dt.datetime(2014, 5, 1, tzinfo=dt.timezone.utc)
+
+    def deliver(name, rows):
+        """Made-up clicks: click, visitor, minute, step, item."""
+        times = [day + dt.timedelta(minutes=r[2]) for r in rows]
+        columns = {"click_id": [r[0] for r in rows], "visitor_id": [r[1] for r in rows], "ID": pa.nulls(len(rows), pa.int64()), "clicked_at": times,
+                   "step": [r[3] for r in rows], "item": [r[4] for r in rows], "purchase_id": pa.nulls(len(rows), pa.int64()), "ingested_at": times}
+        pq.write_table(pa.table(columns), os.path.join(folder, f"shop_clicks-{name}.parquet"))
+        baskets = clicks.baskets_incremental(spark, folder, pattern)
+        events = clicks.basket_listings(spark, folder, pattern).where(f"delivery = {name - 1}").collect()
+        minute = lambda x: int((x.basket_at.astimezone(dt.timezone.utc) - day).total_seconds() // 60)
+        return sorted((x.visitor_id, minute(x), x.items) for x in baskets.collect()), sorted((x.event, x.visitor_id, minute(x), x.items) for x in events)
+
+    folder, pattern = os.path.join(landing, "landing"), "shop_clicks-*.parquet"
+    # The basket of visitor 1 waits: its session is still open.
+    assert deliver(1, [(1, 1, 0, "product", "a"), (2, 1, 10, "basket", None), (3, 2, 12, "Basket ", None)]) == ([(1, 10, 1), (2, 12, 0)], [])
+    # Another visitor's click moves the clock and closes both sessions.
+    assert deliver(2, [(4, 3, 100, "product", "a")])[1] == [("listed", 1, 10, 1), ("listed", 2, 12, 0)]
+    # Late clicks: visitor 1 had ordered, visitor 2 had looked at a product; a copy changes nothing.
+    found, events = deliver(3, [(5, 1, 15, "order", None), (6, 2, 5, "product", "b"), (4, 3, 100, "product", "a")])
+    assert found == [(2, 12, 1)] and events == [("listed", 2, 12, 1), ("withdrawn", 1, 10, 1), ("withdrawn", 2, 12, 0)]
+    assert deliver(4, [(7, 3, 101, "product", "c")]) == ([(2, 12, 1)], [])
