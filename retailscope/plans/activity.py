@@ -27,6 +27,8 @@ DEFAULT_VISITS_AS_OF = dt.datetime(2014, 7, 1, tzinfo=dt.timezone.utc)
 VISIT_WINDOW_DAYS = 30
 ATTRIBUTION_DAYS = 30
 TOP_PAGES_PER_MONTH = 20
+DEFAULT_FORECAST_AS_OF = dt.datetime(2014, 10, 1, tzinfo=dt.timezone.utc)
+FORECAST_DAYS = 90
 
 AMOUNT_COLUMNS = {
     "amt_wines": "MntWines",
@@ -110,6 +112,76 @@ def _basket_amount() -> Column:
     return reduce(add, [F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")) for c in AMOUNT_COLUMNS])
 
 
+def _expected_spend(history: str, days: int, rate: float, value: float, weight: float) -> Column:
+    """Baskets per day times mean basket, drawn to the average customer's as if by one and by ``weight`` more baskets."""
+    observed = F.col(f"{history}.known_days") + F.lit(1 / rate)
+    per_basket = (F.col(f"{history}.spend") + F.lit(value * weight)) / (F.col(f"{history}.baskets") + F.lit(weight))
+    return F.greatest(days * (F.col(f"{history}.baskets") + 1) / observed * per_basket, F.lit(0.0))
+
+
+def _value_weight(sums) -> float:
+    """Baskets that the average basket counts for: variance within customers over variance between them."""
+    n, customers = sums.baskets, sums.customers
+    if n == customers or customers == 1:
+        return 1e6
+    within = (sums.squares - sums.means) / (n - customers)
+    between = (sums.means - sums.spend**2 / n) / (customers - 1) - within
+    return min(within * (n - sums.sizes / n) / (customers - 1) / between, 1e6) if between > 0 else 1e6
+
+
+def spend_forecast(purchases: DataFrame, as_of: dt.datetime = DEFAULT_FORECAST_AS_OF, days: int = FORECAST_DAYS) -> DataFrame:
+    """(ID, forecast_spend): what each customer will probably spend in the ``days`` from ``as_of``.
+
+    A customer's own pace and mean basket give a first estimate.  The mean basket counts for
+    little where baskets of one customer differ as much as those of different customers,
+    which the spread of all baskets tells.  How much of the estimate comes true
+    depends on how overdue the next basket is: customers who have paused for long against their
+    pace may have left.  That share is measured on the period just before ``as_of``, with
+    estimates made from the baskets before it, and also carries over trend and season.  One
+    aggregation collects both histories, and nothing from ``as_of`` on is read.
+    """
+    end = _utc_literal(as_of)
+    start = _utc_literal(as_of - dt.timedelta(days=days))
+    baskets = purchases.where((F.col("purchased_at") < end) & F.col("ID").isNotNull()).dropDuplicates(["purchase_id"])
+    baskets = baskets.select("ID", F.col("purchased_at").alias("at"), _basket_amount().alias("amount"))
+
+    def history(until: Column) -> Column:
+        at, amount = (F.when(F.col("at") < until, F.col(c)) for c in ("at", "amount"))
+        since = [(F.unix_micros(until) - F.unix_micros(f(at))) / float(MICROS_PER_DAY) for f in (F.min, F.max)]
+        return F.struct(F.count(amount).alias("baskets"), F.sum(amount).alias("spend"), since[0].alias("known_days"), since[1].alias("idle_days"))
+
+    spent = F.coalesce(F.sum(F.when(F.col("at") >= start, F.col("amount"))), F.lit(0))
+    squares = F.sum(F.col("amount").cast("double") * F.col("amount"))
+    people = baskets.groupBy("ID").agg(history(start).alias("past"), history(end).alias("present"), spent.alias("spent"), squares.alias("squares"))
+    people = run_table(people, "purchase_histories")
+    average = people.agg(
+        *[F.sum(f"present.{c}").alias(c) for c in ("baskets", "spend", "known_days")],
+        F.sum("squares").alias("squares"), F.count(F.lit(1)).alias("customers"),
+        F.sum(F.col("present.spend") * F.col("present.spend") / F.col("present.baskets")).alias("means"),
+        F.sum(F.col("present.baskets").cast("double") * F.col("present.baskets")).alias("sizes"),
+    ).first()
+    if not average.baskets:
+        return people.select("ID", F.lit(0.0).alias("forecast_spend"))
+    rate, value = average.baskets / max(average.known_days, 1.0), max(average.spend / average.baskets, 0.0)
+    weight = _value_weight(average)
+
+    def overdue(history: str) -> Column:
+        """Pauses of the customer's usual length since the last basket, in doubling steps up to 16."""
+        pauses = F.col(f"{history}.idle_days") * (F.col(f"{history}.baskets") + 1) / (F.col(f"{history}.known_days") + F.lit(1 / rate))
+        return F.least(F.ceil(F.log2(pauses + 1)), F.lit(5))
+
+    tried = people.where("past.baskets > 0").select(overdue("past").alias("overdue"), "spent", _expected_spend("past", days, rate, value, weight).alias("expected"))
+    # One average customer who spends as expected keeps shares over few customers steady.
+    usual = days * rate * value + 1
+    shares = tried.groupBy("overdue").agg(((F.greatest(F.sum("spent"), F.lit(0)) + usual) / (F.sum("expected") + usual)).alias("share"))
+    now = people.select("ID", overdue("present").alias("overdue"), _expected_spend("present", days, rate, value, weight).alias("expected"))
+    return now.join(shares, "overdue", "left").select("ID", (F.col("expected") * F.coalesce("share", F.lit(1.0))).alias("forecast_spend"))
+
+
+def customer_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return spend_forecast(read_table(spark, root, "purchases"))
+
+
 def retention_cohorts(purchases: DataFrame) -> DataFrame:
     """Per month of first purchase and months since: buyers, share of the cohort, spend.
 
