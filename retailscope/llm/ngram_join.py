@@ -55,7 +55,7 @@ def token_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     first, cuts = words.first, np.searchsorted(at, words.first)
     for i in range(len(texts)):
         if cuts[i] < cuts[i + 1]:
-            yield np.unique(grams[cuts[i] : cuts[i + 1]])
+            yield np.unique(grams[cuts[i] : cuts[i + 1]], return_counts=True)[0]  # sorts, which is faster here than plain unique's hashing
         elif first[i] < first[i + 1]:
             yield range_hashes(hashes[first[i] : first[i + 1]], np.array([0]), np.array([first[i + 1] - first[i]]))
         else:
@@ -150,29 +150,35 @@ def _index_keys(tokens: np.ndarray, counts: np.ndarray, frequent: int, percent:
 
 
 def _index(size: int, counts, frequent: int, percent: int):
+    """Index keys of every set; its size and the key's place share one integer, which keeps the shuffle small."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in chunks(batches):
-            columns: list[list[np.ndarray]] = [[], [], [], []]
+            columns: list[list[np.ndarray]] = [[], [], []]
             for tokens in token_sets(batch.column("text"), size):
                 if not len(tokens) or (set_id := _fingerprint(tokens)) in seen:
                     continue
                 seen.add(set_id)
                 keys, places = _index_keys(tokens, counts.value, frequent, percent)
-                for column, values in zip(columns, (keys.astype(np.int64), np.full(len(keys), set_id), np.full(len(keys), len(tokens), np.int32), places.astype(np.int32))):
+                for column, values in zip(columns, (keys.astype(np.int64), np.full(len(keys), set_id), (len(tokens) << 32) + places)):
                     column.append(values)
             if columns[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in columns], ["key", "set_id", "n", "place"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in columns], ["key", "set_id", "size_place"])
 
     return run
 
 
-def _arrays(size: int):
+def _similar(size: int, percent: int):
+    """The pairs whose whole texts are similar enough."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            sets = [pa.array(x.astype(np.int64)) for x in token_sets(batch.column("text"), size)]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.ListArray.from_arrays(offsets, pa.concat_arrays(sets))], ["set_id", "tokens"])
+        for batch in chunks(batches, "left"):
+            near = []
+            for x, y in zip(token_sets(batch.column("left"), size), token_sets(batch.column("right"), size)):
+                shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y]), return_counts=True)[0])
+                near.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return run
 
@@ -195,15 +201,16 @@ def _near(a: str, b: str, percent: int) -> str:
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set ids whose whole sets are similar enough."""
     pairs = run_table(pairs, "candidates")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = run_table(sets.join(involved, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "holders")
+    sides = pairs.select(F.col("a").alias("set_id"), F.lit(True).alias("left"), F.lit(False).alias("right"))
+    sides = sides.union(pairs.select("b", F.lit(False), F.lit(True))).groupBy("set_id").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    holders = sets.join(sides, "set_id").groupBy("set_id", "left", "right").agg(F.min("doc_id").alias("doc_id"))
+    holders = run_table(holders, "holders")
     if holders.count() <= BROADCAST_IDS:
         holders = F.broadcast(holders)
-    arrays = docs.join(holders, "doc_id").select("set_id", "text").mapInArrow(_arrays(size), "set_id long, tokens array<long>")
-    arrays = run_table(arrays, "token-sets")
-    both = pairs.join(arrays.toDF("a", "left"), "a").join(arrays.toDF("b", "right"), "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
+    # Texts take less room in a shuffle than the sets made from them.
+    texts = docs.join(holders, "doc_id")
+    left, right = (texts.where(x).select(F.col("set_id").alias(y), F.col("text").alias(x)) for x, y in (("left", "a"), ("right", "b")))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_similar(size, percent), "a long, b long")
 
 
 def _undecided(index: DataFrame, links: DataFrame) -> DataFrame:
@@ -235,17 +242,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = np.concatenate([np.frombuffer(bytes(x.counts), np.uint32) for x in slices.orderBy("slice").collect()] or [np.zeros(COUNTERS, np.uint32)])
     frequent = int(8 * counts.mean()) + 64
 
-    index = docs.mapInArrow(_index(size, spark.sparkContext.broadcast(counts), frequent, percent), "key long, set_id long, n int, place int")
+    index = docs.mapInArrow(_index(size, spark.sparkContext.broadcast(counts), frequent, percent), "key long, set_id long, size_place long")
     one_key = Window.partitionBy("key")
-    index = index.withColumns({"hub": F.min(F.struct("set_id", "n", "place")).over(one_key), "last": F.max("set_id").over(one_key)})
-    index = run_table(index.where("hub.set_id < last").drop("last"), "shared-tokens").withColumn("own", F.struct("set_id", "n", "place"))
+    index = index.withColumns({"hub": F.min(F.struct("set_id", "size_place")).over(one_key), "last": F.max("set_id").over(one_key), "sharing": F.count("*").over(one_key)})
+    index = run_table(index.where("hub.set_id < last").drop("last"), "shared-tokens")
+    parts = "CAST(shiftright({0}size_place, 32) AS INT) AS n, CAST({0}size_place & 4294967295 AS INT) AS place"
+    index = index.selectExpr("key", "sharing", f"struct(set_id, {parts.format('')}) AS own", f"struct(hub.set_id, {parts.format('hub.')}) AS hub", "set_id")
 
     hubs = index.where("set_id != hub.set_id").where(_possible("own", "hub", percent))
     hubs = hubs.select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
     hubs = hubs.join(outlines.alias("x"), F.expr("a = x.set_id")).join(outlines.alias("y"), F.expr("b = y.set_id")).where(_near("x", "y", percent))
     links = run_table(_verified(hubs.select("a", "b"), docs, sets, size, percent), "hub-links")
 
-    split = _undecided(index.select("key", "set_id", "own.place"), links).distinct().join(outlines, "set_id")
+    # The only pair under a key of two sets has been compared.
+    split = _undecided(index.where("sharing > 2").select("key", "set_id", "own.place"), links).distinct().join(outlines, "set_id")
     split = run_table(split, "split-tokens")
     draw = F.max(F.struct(F.xxhash64("key", "set_id").alias("drawn"), "set_id", "n", "place", "component", *bits)).over(one_key)
     drawn = split.alias("x").withColumn("y", draw).where("x.component != y.component").where(_possible("x", "y", percent)).where(_near("x", "y", percent))
@@ -268,5 +278,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """The documents without near copies: of each family, the one with the smallest id stays."""
     families = near_duplicates(docs, id_col, text_col, size, percent)
-    gone = run_table(families.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")), "near-copies")
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = run_table(families.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)), "near-copies")
+    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
