@@ -26,8 +26,8 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 _GAPS = regex.compile(r"\p{White_Space}+")
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Text bytes whose words are encoded together, and distinct runs between white space that a task remembers.
-_BATCH_BYTES = 6_000_000
-_REMEMBERED = 400_000
+_BATCH_BYTES = 2_000_000
+_REMEMBERED = 150_000
 
 
 def _byte_letters() -> list[str]:
