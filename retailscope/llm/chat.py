@@ -4,7 +4,7 @@ Each turn is a list of parts: text, image, audio or document.  A visitor turns
 every part into its piece of the training text: escaped text, or a placeholder in
 its place with a reference to the attachment and the tokens it expands to.  Turns
 are framed by control strings.  Texts can hold those strings too, so ``<|`` is
-escaped inside texts, which reading back undoes.
+escaped inside texts, also where two neighbouring parts form it; reading back undoes that.
 """
 
 from __future__ import annotations
@@ -54,6 +54,18 @@ def _visit(part: Column) -> Column:
     return out
 
 
+def _content(parts: Column) -> Column:
+    """All parts of a turn in a row.  Neighbouring texts read as one, so ``<`` and ``|`` that meet are escaped too."""
+    parts = F.filter(parts, lambda p: ~(p["kind"].eqNullSafe(F.lit("text")) & (F.coalesce(p["text"], F.lit("")) == "")))
+
+    def write(part: Column, i: Column) -> Column:
+        before = F.get(parts, i - 1)
+        meet = (part["kind"] == "text") & part["text"].startswith("|") & (before["kind"] == "text") & before["text"].endswith("<")
+        return F.concat(F.when(meet, "|").otherwise(""), _visit(part))
+
+    return F.array_join(F.transform(parts, write), "")
+
+
 def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
     """(conv_id, formatted, loss_spans, attachments, expanded_tokens), one row per conversation.
 
@@ -72,7 +84,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
         "turn",
         F.coalesce(F.col("role") == loss_role, F.lit(False)).alias("counts"),
         F.concat(F.lit(_START), role, F.lit("\n")).alias("head"),
-        F.array_join(F.transform(parts, _visit), "").alias("content"),
+        _content(parts).alias("content"),
         F.filter(parts, lambda p: ~p["kind"].eqNullSafe(F.lit("text"))).alias("attached"),
     )
     rows = rows.withColumn("size", F.length("head") + F.length("content") + len(_END))

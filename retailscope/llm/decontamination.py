@@ -109,5 +109,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_co
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that aren't contaminated, all columns unchanged."""
     report = contamination(docs, benchmark, window, id_col, text_col)
-    gone = run_table(report.where("contaminated").select(F.col("doc_id").alias("_gone")), "contaminated")
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = run_table(report.where("contaminated").select(F.col("doc_id").alias(id_col)), "contaminated")
+    return docs.join(gone, id_col, "left_anti").select(*docs.columns)

@@ -34,7 +34,7 @@ FEATURES = {
     "words_per_line": 0,
 }
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_NOT_NEWLINE = np.arange(256) == 0x0A
+_NEWLINE = np.arange(256) == 0x0A
 
 
 def _is(characters: str) -> np.ndarray:
@@ -61,7 +61,7 @@ def text_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word_chars = _per_text(words, characters & ~WHITE_SPACE[data])
     n_symbols = _per_text(words, _is("#*$%&|<>")[data])
 
-    lines = split_words(texts, separators=_NOT_NEWLINE)
+    lines = split_words(texts, separators=_NEWLINE)
     filled = np.concatenate([[0], np.cumsum(~WHITE_SPACE[data])])
     full = filled[lines.ends] > filled[lines.starts]
     line_text = lines.text[full]
@@ -124,7 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
         .orderBy(F.xxhash64("_id"), "_id", "label")
         .limit(training_rows)
     )
-    texts = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("label", F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "_id").select("label", "text")
     rows = texts.mapInArrow(features, "label double, " + ", ".join(f"{x} double" for x in FEATURES)).toArrow()
     table = np.stack([rows.column(x).to_numpy() for x in FEATURES], 1)
     order = np.lexsort((rows.column("label").to_numpy(), *table.T))

@@ -92,6 +92,7 @@ def _remove(length: int):
                 gone = np.zeros(len(words) + 1, np.int32)
                 for mark in marks or ():
                     at = mark["start"] + np.flatnonzero(np.frombuffer(mark["later"], np.uint8))
+                    at = at[at + length <= len(words)]
                     gone[at] += 1
                     gone[at + length] -= 1
                 kept = np.cumsum(gone)[:-1] == 0
@@ -107,7 +108,8 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 13, id_col: str = "do
     Words are runs of characters other than ASCII white space.  A word goes when it
     lies in a window of ``length`` words that a document with a smaller id has too;
     windows are judged on the input.  ``kept`` joins the other words by one space.
-    Null counts as empty.  Ids are taken as unique; null ids remove and lose nothing.
+    Null counts as empty.  Rows that share an id lose the places found in
+    any of their texts; null ids remove and lose nothing.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     windows = docs.where("doc_id is not null").mapInArrow(_windows(length), _ROW).repartition("anchor").sortWithinPartitions("anchor", "doc_id")

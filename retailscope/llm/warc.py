@@ -62,6 +62,11 @@ def _record(page_id: int, url: str | None, payload: bytes | None, digest: str, s
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _page_id(urn: str) -> int | None:
+    """The id in ``<urn:page:7>``; None for a page without one."""
+    return None if urn == "<urn:page:None>" else int(urn[10:-1])
+
+
 def parse_record(data: bytes) -> dict:
     """The fields of ``_RECORD`` from a record's uncompressed bytes; digest and size of a
     response are computed from its payload, those of a revisit are the recorded ones."""
@@ -70,10 +75,10 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    out = {"page_id": int(fields["WARC-Record-ID"][10:-1]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"]}
+    out = {"page_id": _page_id(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"]}
     if out["record_type"] == "revisit":
         size = int(http.decode().rpartition("Content-Length: ")[2])
-        return out | {"refers_to": int(fields["WARC-Refers-To"][10:-1]), "payload_digest": fields["WARC-Payload-Digest"][5:], "payload_bytes": size, "payload": None}
+        return out | {"refers_to": _page_id(fields["WARC-Refers-To"]), "payload_digest": fields["WARC-Payload-Digest"][5:], "payload_bytes": size, "payload": None}
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     return out | {"refers_to": None, "payload_digest": digest, "payload_bytes": len(payload), "payload": payload}
 
