@@ -107,7 +107,7 @@ def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
     return churn_risk(read_table(spark, root, "purchases")).where("at_risk").drop("at_risk")
 
 
-def _basket_amount() -> Column:
+def basket_amount() -> Column:
     """Spend of one basket over all categories; returns count as negative, NULLs as nothing."""
     return reduce(add, [F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")) for c in AMOUNT_COLUMNS])
 
@@ -143,7 +143,7 @@ def spend_forecast(purchases: DataFrame, as_of: dt.datetime = DEFAULT_FORECAST_A
     end = _utc_literal(as_of)
     start = _utc_literal(as_of - dt.timedelta(days=days))
     baskets = purchases.where((F.col("purchased_at") < end) & F.col("ID").isNotNull()).dropDuplicates(["purchase_id"])
-    baskets = baskets.select("ID", F.col("purchased_at").alias("at"), _basket_amount().alias("amount"))
+    baskets = baskets.select("ID", F.col("purchased_at").alias("at"), basket_amount().alias("amount"))
 
     def history(until: Column) -> Column:
         at, amount = (F.when(F.col("at") < until, F.col(c)) for c in ("at", "amount"))
@@ -190,7 +190,7 @@ def retention_cohorts(purchases: DataFrame) -> DataFrame:
     ID or a time are left out.
     """
     baskets = unique_purchases(purchases).where("ID IS NOT NULL AND purchased_at IS NOT NULL")
-    months = baskets.groupBy("ID", utc_month("purchased_at").alias("month")).agg(F.sum(_basket_amount()).alias("spend"))
+    months = baskets.groupBy("ID", utc_month("purchased_at").alias("month")).agg(F.sum(basket_amount()).alias("spend"))
     since = F.months_between("month", "cohort_month").cast("int")
     cohorts = (
         months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("ID")))
@@ -229,7 +229,7 @@ def purchase_attribution(
     baskets = unique_purchases(purchases).where("ID IS NOT NULL")
     events = touches.select("ID", "at", F.struct("at", "campaign_id").alias("touch"), F.lit(None).cast("long").alias("spend"))
     events = events.unionByName(
-        baskets.select("ID", F.col("purchased_at").alias("at"), F.lit(None).cast(events.schema["touch"].dataType).alias("touch"), _basket_amount().alias("spend"))
+        baskets.select("ID", F.col("purchased_at").alias("at"), F.lit(None).cast(events.schema["touch"].dataType).alias("touch"), basket_amount().alias("spend"))
     ).withColumn("day", utc_day("at"))
 
     earlier = Window.partitionBy("ID").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

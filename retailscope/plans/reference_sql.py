@@ -830,3 +830,69 @@ ORACLES.update({
     "product_also_viewed": PRODUCT_ALSO_VIEWED_SQL,
     "abandoned_basket_stream": ABANDONED_BASKET_STREAM_SQL,
 })
+
+CUSTOMER_PRODUCT_INTEREST_SQL = _CLICK_SESSIONS + """
+, owned AS (
+  SELECT c.*, coalesce(
+    (SELECT arg_min(n.ID, n.place) FROM numbered n WHERE n.visitor_id = c.visitor_id AND n.place >= c.place AND n.ID IS NOT NULL),
+    (SELECT arg_max(n.ID, n.place) FROM numbered n WHERE n.visitor_id = c.visitor_id AND n.place < c.place AND n.ID IS NOT NULL)
+  ) AS owner
+  FROM numbered c
+)
+SELECT owner AS ID, item, count(*) AS views, count(*) FILTER (WHERE ID IS NULL) AS anonymous_views, max(clicked_at) AS last_viewed_at
+FROM owned WHERE step = 'product' AND item IS NOT NULL AND owner IS NOT NULL GROUP BY ALL
+"""
+
+CONTACT_RESPONSE_FEATURES_SQL = _LATEST_CONTACTS + f"""
+, offers AS (SELECT contact_id, ID, campaign_id, contacted_at, accepted FROM latest WHERE ID IS NOT NULL),
+bought AS (
+  SELECT contact_id, count(*) AS baskets, sum({_AMOUNT}) AS spend, max(purchased_at) AS last_purchase
+  FROM offers o JOIN {_BASKETS} p ON p.ID = o.ID AND p.purchased_at < contacted_at AND p.ingested_at < contacted_at GROUP BY ALL
+),
+viewed AS (
+  SELECT contact_id, count(*) AS views
+  FROM offers o JOIN {_VIEWS} v ON v.ID = o.ID AND v.visited_at < contacted_at AND v.ingested_at < contacted_at
+    AND v.visited_at >= contacted_at - INTERVAL 30 DAY GROUP BY ALL
+),
+states AS (
+  SELECT o.contact_id, c.ID = o.ID AND c.contacted_at < o.contacted_at AS counts, c.accepted
+  FROM offers o JOIN (SELECT DISTINCT * FROM campaign_contacts) c ON c.contact_id <> o.contact_id AND c.ingested_at < o.contacted_at
+  WHERE c.contact_id IN (SELECT contact_id FROM campaign_contacts x WHERE x.ID = o.ID)
+  QUALIFY row_number() OVER (PARTITION BY o.contact_id, c.contact_id ORDER BY c.ingested_at DESC) = 1
+),
+reached AS (
+  SELECT contact_id, count(*) AS contacts, count(*) FILTER (WHERE accepted = 1) AS accepts FROM states WHERE counts GROUP BY ALL
+)
+SELECT o.contact_id, o.ID, campaign_id, contacted_at, coalesce(baskets, 0) AS baskets, CAST(coalesce(spend, 0) AS BIGINT) AS spend,
+  CAST(CAST(timezone('UTC', contacted_at) AS DATE) - CAST(timezone('UTC', last_purchase) AS DATE) AS INTEGER) AS recency,
+  coalesce(views, 0) AS views, coalesce(contacts, 0) AS earlier_contacts, coalesce(accepts, 0) AS earlier_accepts, accepted
+FROM offers o LEFT JOIN bought b ON b.contact_id = o.contact_id LEFT JOIN viewed v ON v.contact_id = o.contact_id
+LEFT JOIN reached r ON r.contact_id = o.contact_id
+"""
+
+CAMPAIGN_SALES_LIFT_SQL = CUSTOMER_CTES + f"""
+, latest AS (
+  SELECT * FROM campaign_contacts QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY ingested_at DESC) = 1
+),
+daily AS (
+  SELECT ID, CAST(timezone('UTC', purchased_at) AS DATE) AS day, sum({_AMOUNT}) AS spend FROM {_BASKETS} GROUP BY ALL
+),
+changes AS (
+  SELECT c.campaign_id, t.ID, c.campaign_id IN (SELECT campaign_id FROM latest l WHERE l.ID = t.ID) AS reached,
+    coalesce(sum(CASE WHEN day >= launched_on THEN spend ELSE -spend END), 0) AS change
+  FROM campaigns c JOIN typed t ON t.Data_cadastro < launched_on - 90
+  LEFT JOIN daily d ON d.ID = t.ID AND day >= launched_on - 90 AND day < launched_on + 90 GROUP BY ALL
+),
+means AS (
+  SELECT c.campaign_id, count(ID) FILTER (WHERE reached) AS contacted, count(ID) FILTER (WHERE NOT reached) AS compared,
+    avg(change) FILTER (WHERE reached) AS contacted_change, avg(change) FILTER (WHERE NOT reached) AS compared_change
+  FROM campaigns c LEFT JOIN changes USING (campaign_id) GROUP BY ALL
+)
+SELECT *, contacted_change - compared_change AS lift, (contacted_change - compared_change) * contacted AS extra_spend FROM means
+"""
+
+ORACLES.update({
+    "customer_product_interest": CUSTOMER_PRODUCT_INTEREST_SQL,
+    "contact_response_features": CONTACT_RESPONSE_FEATURES_SQL,
+    "campaign_sales_lift": CAMPAIGN_SALES_LIFT_SQL,
+})

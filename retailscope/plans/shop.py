@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import normalised_label, utc_month
 from ..operators.ranking import top_k_per_group
 from ..operators.sessions import assign_sessions
+from ..operators.timeline import nearest_known
 from ..sources.tables import read_table
 from ..storage import run_table
 
@@ -89,6 +90,24 @@ def product_also_viewed(spark: SparkSession, root: str) -> DataFrame:
     return viewed_together(read_table(spark, root, "shop_clicks"))
 
 
+def product_interest(clicks: DataFrame) -> DataFrame:
+    """Products that each customer viewed, with views from before logging in.
+
+    A click without a customer belongs to the one who logs in next on the same browser,
+    or else to the last one who was logged in there.
+    """
+    owned = nearest_known(clicks.dropDuplicates(["click_id"]), "visitor_id", ["clicked_at", "click_id"], "ID", "owner")
+    viewed = owned.where((normalised_label("step") == "product") & F.col("item").isNotNull() & F.col("owner").isNotNull())
+    return viewed.groupBy(F.col("owner").alias("ID"), "item").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if(F.col("ID").isNull()).alias("anonymous_views"),
+        F.max("clicked_at").alias("last_viewed_at"),
+    )
+
+
+def customer_product_interest(spark: SparkSession, root: str) -> DataFrame:
+    return product_interest(read_table(spark, root, "shop_clicks"))
+
+
 def abandoned_baskets(tagged: DataFrame) -> DataFrame:
     """Sessions of ``click_sessions`` whose last basket page no order follows.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retailscope.plans import reference_sql
-from retailscope.plans import activity, campaigns, customers, extracts, marketing, publish, reports, shop
+from retailscope.plans import activity, campaigns, customers, extracts, marketing, offers, publish, reports, shop
 from retailscope.streaming import clicks, contacts, purchases, visits
 from retailscope.streaming import extracts as extract_stream
 
@@ -13,7 +13,7 @@ from .conftest import data_path, duck, duck_rows, normalise, spark_rows
 
 MODULES = [
     customers, reports, marketing, campaigns, activity, extracts, publish,
-    purchases, visits, contacts, extract_stream, shop, clicks,
+    purchases, visits, contacts, extract_stream, shop, clicks, offers,
 ]
 ORDERED = {
     "education_frequency", "marital_status_frequency", "birth_year_frequency", "age_band_frequency",
