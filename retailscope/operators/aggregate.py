@@ -105,11 +105,6 @@ def cube_totals(
     return cube.withColumn("level", level).drop("_gid")
 
 
-def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One-row table with the row count; stays lazy, unlike ``df.count()``."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of one column in ascending order, NULL first."""
     return df.select(column).distinct().orderBy(F.col(column).asc_nulls_first())

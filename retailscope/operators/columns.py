@@ -27,13 +27,6 @@ def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.drop(*columns)
 
 
-def select_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keep the named columns in the given order."""
-    columns = list(columns)
-    _check_present(df, columns)
-    return df.select(*columns)
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename by dictionary in one projection, so swapped names cannot collide."""
     _check_present(df, mapping.keys())

@@ -22,7 +22,7 @@ from ..functions.constants import (
 )
 from ..operators import aggregate, profile, ranking
 from ..operators.columns import recoded
-from ..operators.filters import drop_incomplete, filter_missing
+from ..operators.filters import drop_incomplete, filter_equals, filter_missing
 from ..sources.tables import read_table
 from .customers import curated_frame, latest_snapshot, snapshot_frame, typed_frame, type_customers
 
@@ -118,7 +118,7 @@ def missing_income_preview(spark: SparkSession, root: str, n: int = 50) -> DataF
 
 def other_status_customers(spark: SparkSession, root: str) -> DataFrame:
     """Curated customers whose marital status was collapsed to Outros."""
-    return curated_frame(spark, root).where(F.col("EstadoCivil") == OTHER_STATUS)
+    return filter_equals(curated_frame(spark, root), "EstadoCivil", OTHER_STATUS)
 
 
 def curated_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -180,7 +180,7 @@ def marital_status_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaigns_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return curated_frame(spark, root).select("CampanhasAceitas").distinct().orderBy("CampanhasAceitas")
+    return aggregate.distinct_values(curated_frame(spark, root), "CampanhasAceitas")
 
 
 # --------------------------------------------------------------- grouped totals
