@@ -40,8 +40,20 @@ _MATCH = "doc_id long, at int, start int, stop int, other_id long"
 _NEIGHBOURS = 4
 
 
+def _pack(words: np.ndarray) -> pa.Array:
+    """One binary value per row of word hashes, three bytes a word; its order is that of the hashes."""
+    data = words.view(np.uint8).reshape(*words.shape, 4)[:, :, 1:].tobytes()
+    return pa.Array.from_buffers(pa.binary(3 * words.shape[1]), len(words), [None, pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _unpack(column: pa.Array | pa.ChunkedArray, side: int) -> np.ndarray:
+    words = np.zeros((len(column), side, 4), np.uint8)
+    words[:, :, 1:] = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, side, 3)
+    return words.view(">u4")[:, :, 0]
+
+
 def _suffixes(length: int):
-    """The suffixes at minimisers; surrounding words are two-byte hashes, 0 beyond the text."""
+    """The suffixes at minimisers; surrounding words are three-byte hashes, 0 beyond the text."""
     side = length - _GRAM
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,12 +67,12 @@ def _suffixes(length: int):
             smallest = np.zeros(len(hashes) + side, np.uint64)
             smallest[side:][windows] = sliding(np.minimum, grams, side + 1)[windows]
             at = np.flatnonzero(sliding(np.maximum, smallest, side + 1)[: len(grams)] == grams)
-            short = ((hashes >> np.uint64(32)) % np.uint64(65535) + np.uint64(1)).astype(">u2")
+            short = (hashes % np.uint64(0xFFFFFF) + np.uint64(1)).astype(">u4")
             first = words.first
             low, high = first[words.text[at]], first[words.text[at] + 1]
             around = np.arange(side)
             before, after = at[:, None] - 1 - around, at[:, None] + _GRAM + around
-            columns = [np.where((x >= low[:, None]) & (x < high[:, None]), short[np.clip(x, 0, len(short) - 1)], 0).astype(">u2") for x in (before, after)]
+            columns = [np.where((x >= low[:, None]) & (x < high[:, None]), short[np.clip(x, 0, len(short) - 1)], 0).astype(">u4") for x in (before, after)]
             # Matches of a run's suffixes overlap, so the first and the last place tell all.
             again = (grams[at][1:] == grams[at][:-1]) & (low[1:] == low[:-1]) & (np.diff(at) <= length)
             for x in columns:
@@ -68,7 +80,7 @@ def _suffixes(length: int):
             opens = np.flatnonzero(np.append(True, ~again))
             until = (at - low)[np.append(opens[1:], len(at)) - 1]
             at, low = at[opens], low[opens]
-            packed = [pa.Array.from_buffers(pa.binary(2 * side), len(at), [None, pa.py_buffer(x[opens].tobytes())]).cast(pa.binary()) for x in columns]
+            packed = [_pack(x[opens]) for x in columns]
             ids = batch.column("doc_id").take(pa.array(words.text[at]))
             places = [pa.array(x.astype(np.int32)) for x in (at - low, until)]
             yield pa.RecordBatch.from_arrays([pa.array(grams[at].astype(np.int64)), ids, *places, *packed], ["anchor", "doc_id", "at", "until", "before", "after"])
@@ -106,7 +118,7 @@ def _compare(length: int):
             # The next batch may continue the last document's rows under this anchor.
             other = np.flatnonzero((anchor != anchor[-1]) | (ids != ids[-1]))
             last = table.slice(max(0, min(len(table) - _NEIGHBOURS, other[-1] if len(other) else 0)))
-            before, after = (np.frombuffer(b"".join(table.column(x).to_pylist()), ">u2").reshape(-1, side) for x in ("before", "after"))
+            before, after = (_unpack(table.column(x), side) for x in ("before", "after"))
             a, b = _pairs(anchor, ids)
             left, right = _common(before[a], before[b]), _common(after[a], after[b])
             good = left + _GRAM + right >= length
@@ -137,7 +149,7 @@ def _windows(length: int):
             if not len(batch):
                 continue
             anchor, ids, at, until = (batch.column(x).to_numpy() for x in ("anchor", "doc_id", "at", "until"))
-            before, after = (np.frombuffer(b"".join(batch.column(x).to_pylist()), ">u2").reshape(-1, side) for x in ("before", "after"))
+            before, after = (_unpack(batch.column(x), side) for x in ("before", "after"))
             # All suffixes of a small group are neighbours; the outer groups may go on in other batches.
             fresh = np.append(True, anchor[1:] != anchor[:-1])
             sizes = np.diff(np.append(np.flatnonzero(fresh), len(anchor)))

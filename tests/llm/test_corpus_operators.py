@@ -139,6 +139,13 @@ def test_repeated_passages_between_crowds_on_both_sides(spark):
     assert len(want) >= 12 and _found_words(docs) == want
 
 
+def test_passages_one_word_short_stay_unreported(spark):
+    # 600 different words follow the same 49: among so many, short hashes of words would coincide.
+    common = _prose(49)
+    docs = spark.createDataFrame([(i, f"start{i} {common} w{i}") for i in range(600)], "doc_id long, text string")
+    assert suffix_dedup.repeated_passages(docs).count() == 0
+
+
 def test_contamination_finds_short_and_long_items(spark, docs, empty):
     item = " ".join(TEXTS[6].split(" ")[30:50])
     items = [(1, item), (2, "one"), (3, None), (4, "..."), (1, item), (5, "one two three"), (6, _prose(20))]
