@@ -116,6 +116,31 @@ def test_closed_sessions_follow_late_views(spark, landing):
     assert events == [("closed", 2), ("withdrawn", 2), ("closed", 3)]
 
 
+def test_a_late_view_rebuilds_only_its_own_day(spark, landing):
+    day = dt.datetime(2014, 5, 1, tzinfo=dt.timezone.utc)
+    folder, pattern = os.path.join(landing, "landing"), "site_visits-*.parquet"
+
+    def deliver(name, numbers):
+        """One view every 20 minutes, so that a session goes on over several midnights."""
+        times = [day + dt.timedelta(minutes=20 * n) for n in numbers]
+        columns = {"visit_id": numbers, "ID": [5] * len(numbers), "visited_at": times, "ingested_at": times,
+                   "page": [f"/{n % 5}" for n in numbers], "campaign_id": pa.nulls(len(numbers), pa.int32())}
+        pq.write_table(pa.table(columns), os.path.join(folder, f"site_visits-{name}.parquet"))
+        found = visits.sessions_incremental(spark, folder, pattern, period_days=1).orderBy("session_start").collect()
+        stored = SwitchedTables(spark, visits._sessions_home(spark, folder, pattern, 1))
+        return [(r.views, r.pages) for r in found], {t: stored.parts(t) for t in ("views", "pieces", "edge_pages")}
+
+    found, before = deliver(1, [n for n in range(4 * 72) if n != 100])
+    assert found == [(100, 5), (187, 5)]
+    found, after = deliver(2, [100])
+    assert found == [(288, 5)]
+    first = (day - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).days
+    changed = {part for table in after for part, path in after[table].items() if before[table].get(part) != path}
+    assert changed == {f"{first + 1}", f"{first + 1}-edge"}
+    events = visits.closed_sessions(spark, folder, pattern, period_days=1).collect()
+    assert sorted((r.delivery, r.event, r.views) for r in events) == [(0, "closed", 100), (1, "withdrawn", 100)]
+
+
 def test_late_clicks_correct_listed_baskets(spark, landing):
     day = dt.datetime(2014, 5, 1, tzinfo=dt.timezone.utc)
 
