@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -24,6 +25,11 @@ ITEMS = [_words(30), _words(13), "Two words", _words(40), "", None, "--", _words
 TEXTS = [None, "", "  \n\n ", "#$ |x", _words(200), _words(30) + " " + ITEMS[0], ITEMS[1].replace(" ", ", ").lower(), _words(900) + " " + ITEMS[1],
          "a two WORDS b", ITEMS[3][: len(ITEMS[3]) // 2], ITEMS[3] + "\n" + ITEMS[3], "same line\n" * 9 + " same line\n#", _words(60, 2), _words(500, 3) + " <&>"]
 
+# Made-up signs and numbers that look like personal data, whole, broken or run together.
+BITS = ["ann@mail.org", "@", "b.c@d", "10.0.0.255", "1.2.3.456", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 1234567", "+1", " ", ".", "7", "é", "\n", "-", "x"]
+TEXTS += ["".join(_draw.choices(BITS, k=12)) for _ in range(300)]
+PAGES = [(n, f"http://site{n % 7}.org/{n % 11}", _draw.choice([None, "", "<p>é</p>", "<b>x</b>", f"page {n}"])) for n in range(60)]
+
 
 @pytest.fixture(scope="module")
 def root(tmp_path_factory):
@@ -32,6 +38,7 @@ def root(tmp_path_factory):
     pq.write_table(pa.table({"doc_id": ids, "text": TEXTS}), folder / "documents.parquet")
     pq.write_table(pa.table({"item_id": [f"i{n}" for n in range(len(ITEMS))], "text": ITEMS}), folder / "benchmark.parquet")
     pq.write_table(pa.table({"doc_id": ids, "quality": [n % 2 for n in ids], "toxic": [0] * len(ids)}), folder / "labels.parquet")
+    pq.write_table(pa.table(dict(zip(["page_id", "url", "html"], map(list, zip(*PAGES))))), folder / "pages.parquet")
     return str(folder)
 
 
@@ -72,3 +79,38 @@ def test_quality_report(spark, root):
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     assert {r.doc_id: tuple(r[c] for c in columns) for r in found} == want
     assert not any(r.kept for r in found if r.base_failed)
+
+
+def _luhn(digits: str) -> bool:
+    doubled = [int(x) * (1 + n % 2) for n, x in enumerate(reversed(digits))]
+    return sum(x // 10 + x % 10 for x in doubled) % 10 == 0
+
+
+def test_personal_data_report(spark, root):
+    def digits(match):
+        return re.sub("[^0-9]", "", match[0])
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and _luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    want = {}
+    for i, text in enumerate(TEXTS):
+        spans = [(m.start(), n, kind, m.end()) for n, (kind, (pattern, good)) in enumerate(kinds.items()) for m in re.finditer(pattern, text or "") if good(m)]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
+        want[i] = (*(sum(x[2] == kind for x in spans) for kind in kinds), hashlib.sha256(listed.encode()).hexdigest())
+    found = jobs.personal_data_spans(spark, root).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone, r.base_sha256) for r in found} == want
+
+
+def test_archive_report(spark, root):
+    holder = {html or "": n for n, _, html in PAGES}
+    want = {}
+    for n, _, html in PAGES:
+        payload = (html or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        first = holder[html or ""]
+        want[n] = (len(payload), digest, *(("response", None) if first == n else ("revisit", first)))
+    assert {r[0]: tuple(r[1:]) for r in jobs.archived_pages(spark, root).collect()} == want
