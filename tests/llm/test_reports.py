@@ -114,3 +114,20 @@ def test_archive_report(spark, root):
         first = holder[html or ""]
         want[n] = (len(payload), digest, *(("response", None) if first == n else ("revisit", first)))
     assert {r[0]: tuple(r[1:]) for r in jobs.archived_pages(spark, root).collect()} == want
+
+
+def test_url_report(spark, tmp_path):
+    hosts = ["example.org", "EN.Example.org", "badexample.org", "shop.com", "com", "a.net", ""]
+    urls = [f"http://{h}{p}" for h in hosts for p in ["", "/", "/es/x", "/en/1?q=/es/", "/en/2", "/fr/", "/de/a#b", "?/fr/", "#x"]] + [None, "", "no-scheme.org/es/", "a://b.com://c/fr/"]
+    pq.write_table(pa.table({"page_id": list(range(len(urls))), "url": urls, "html": [""] * len(urls)}), tmp_path / "pages.parquet")
+    want = {}
+    for n, url in enumerate(urls):
+        rest = (url or "").partition("://")[2]
+        host = re.match("[^/?#]*", rest)[0]
+        path, host = re.match("[^?#]*", rest[len(host) :])[0], host.lower()
+        fitting = [(len(rule), rule, verdict) for rule, verdict in jobs.SITE_RULES
+                   if ("." + host).endswith("." + rule.partition("/")[0]) and path.startswith("/" + rule.partition("/")[2])]
+        want[n] = (host, path, *(max(fitting)[1:] if fitting else (None, None)))
+    found = jobs.page_url_verdicts(spark, str(tmp_path)).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict if r.rule else None) for r in found} == want
+    assert {r.verdict for r in found} <= {"allow", "block"}
