@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..plans.shop import abandoned_baskets, click_sessions
 from ..storage import SwitchedTables
-from .common import landing_stream, merge_latest, run_available, stream_home
+from .common import landing_path, landing_stream, merge_latest, run_available, stream_home
 
 CLICK_BUCKETS = 16
 BASKET_COLUMNS = ["visitor_id", "basket_at", "ID", "items"]
@@ -44,7 +44,7 @@ def baskets_incremental(
 ) -> DataFrame:
     """Process every delivery available now; return all abandoned baskets, as if every session had closed."""
     home = _home(spark, folder, pattern, buckets)
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    schema = spark.read.parquet(landing_path(spark, folder, pattern)).schema
     bucket = F.pmod(F.xxhash64("visitor_id"), F.lit(buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,7 @@
 """Shared pieces of the incremental jobs.
 
-Sources are file streams over a landing folder: every new Parquet file is a
-delivery, read in arrival order.  Sinks are partitioned Parquet tables updated
+Sources are file streams over a landing folder: every new Parquet file, alone or in
+a folder of files, is a delivery, read in arrival order.  Sinks are partitioned Parquet tables updated
 by ``foreachBatch``.  A micro-batch writes new versions of the partitions it
 touches into folders of their own, and one small file, put in place last,
 switches all tables of the stream to them.  A stop at any moment leaves the state
@@ -21,14 +21,24 @@ from ..operators.versions import latest_per_key
 from ..storage import SwitchedTables, shared_path, source_key
 
 
+def landing_path(spark: SparkSession, folder: str, pattern: str) -> str:
+    """Path of the deliveries in ``folder`` that match ``pattern``: Parquet files, or folders of them."""
+    path = f"{folder.rstrip('/')}/{pattern}"
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if any(x in pattern for x in "*?[{") or place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(place):
+        return path
+    # A file stream accepts the path of a single file only if it is a glob.
+    return f"{folder.rstrip('/')}/{{{pattern}}}"
+
+
 def landing_stream(
     spark: SparkSession, folder: str, pattern: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream of the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream of the Parquet files that ``landing_path`` finds."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    return reader.parquet(folder)
+    return reader.parquet(landing_path(spark, folder, pattern))
 
 
 def stream_home(spark: SparkSession, job: str, folder: str, pattern: str, layout: str = "") -> str:

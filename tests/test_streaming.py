@@ -74,6 +74,16 @@ def test_stream_resumes_to_the_batch_answer(spark, landing, table, job, oracle):
     assert normalise(again) == normalise(want)
 
 
+@pytest.mark.parametrize("table,job,oracle", CASES[5:], ids=[c[1].__name__ for c in CASES[5:]])
+def test_a_table_may_be_a_folder_of_files(spark, landing, table, job, oracle):
+    rest = deliveries(table, landing, first=0)
+    os.makedirs(os.path.join(landing, "landing", f"{table}.parquet"))
+    for name in rest:
+        os.rename(os.path.join(landing, "pending", name), os.path.join(landing, "landing", f"{table}.parquet", name))
+    found = spark_rows(job(spark, os.path.join(landing, "landing"), f"{table}.parquet"))
+    assert normalise(found) == normalise(duck_rows(duck(data_path("sf0.01")), oracle))
+
+
 @pytest.mark.parametrize("job,table,oracle", [
     (visits.hourly_counts, "counts", sql.HOURLY_VISIT_COUNTS_SQL),
     (visits.sessions_incremental, "closed", sql.VISIT_SESSIONS_SQL),
