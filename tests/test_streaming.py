@@ -74,7 +74,7 @@ def test_stream_resumes_to_the_batch_answer(spark, landing, table, job, oracle):
     assert normalise(again) == normalise(want)
 
 
-@pytest.mark.parametrize("table,job,oracle", CASES[2:], ids=[c[1].__name__ for c in CASES[2:]])
+@pytest.mark.parametrize("table,job,oracle", CASES[1:], ids=[c[1].__name__ for c in CASES[1:]])
 def test_a_table_may_be_a_folder_of_files(spark, landing, table, job, oracle):
     rest = deliveries(table, landing, first=0)
     os.makedirs(os.path.join(landing, "landing", f"{table}.parquet"))
