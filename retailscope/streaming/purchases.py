@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .common import landing_stream, run_available, stream_home
+from .common import landing_path, landing_stream, run_available, stream_home
 
 
 def dedup_purchases(
@@ -20,7 +20,7 @@ def dedup_purchases(
     the id state lives on local disk instead of the executor heap.
     """
     home = stream_home(spark, "purchase_dedup", folder, pattern, "dedup-state")
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    schema = spark.read.parquet(landing_path(spark, folder, pattern)).schema
     table = f"{home}/baskets"
     stream = landing_stream(spark, folder, pattern, schema, max_files_per_batch).dropDuplicates(["purchase_id"])
     run_available(stream.writeStream.format("parquet").option("path", table).outputMode("append"), f"{home}/checkpoint")
