@@ -233,5 +233,8 @@ def _per_document(docs: DataFrame, vocabulary: str, id_col: str, text_col: str,
                     rows = [describe(bpe, ids) for ids in found[start : start + 1000]]
                     columns = [pa.array(x, t) for x, t in zip(zip(*rows), types)]
                     yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a + start, len(rows)), *columns], names)
+                # Arrow keeps freed buffers, and the worker process would hold on to them in later stages.
+                del found, rows, columns
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
